@@ -154,12 +154,12 @@ def feed_header_variants(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def conformance(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
+def conformance(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per listed file: whether its column names, as a set, equal its table's.
 
     The table's columns are the normalized header of the dataset's first file.
     """
-    heads = FL.file_headers(listed, book_rows).select("dataset_id", "file_id", FL.normalize_header(F.col("header")).alias("names"))
+    heads = FL.file_headers(listed, book_rows, records).select("dataset_id", "file_id", FL.normalize_header(F.col("header")).alias("names"))
     seqs = listed.select("file_id", "seq")
     heads = heads.join(seqs, "file_id")
     table = heads.where(F.col("seq") == 1).select("dataset_id", F.col("names").alias("table_names"))

@@ -151,13 +151,14 @@ def delimited_records(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFr
     return records.select("dataset_id", "file_id", "rec", unq.alias("fields"))
 
 
-def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
+def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:
     """Raw cells of delimited files: one row per data row and header column.
 
     ``raw`` is the field text before null-token conversion (null for a missing
-    trailing field); ``row_no`` counts data records from 1.
+    trailing field); ``row_no`` counts data records from 1. ``records`` may be
+    a materialized result of ``delimited_records`` to parse only once.
     """
-    recs = delimited_records(listed, block)
+    recs = records if records is not None else delimited_records(listed, block)
     headers = recs.where(F.col("rec") == 1).select("file_id", normalize_header(F.col("fields")).alias("names"))
     data = recs.where(F.col("rec") > 1)
     return data.join(headers, "file_id").select(
@@ -171,9 +172,9 @@ def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFram
     )
 
 
-def delimited_headers(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
+def delimited_headers(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:
     """Raw header fields of each delimited file: ``(dataset_id, file_id, header)``."""
-    recs = delimited_records(listed, block)
+    recs = records if records is not None else delimited_records(listed, block)
     return recs.where(F.col("rec") == 1).select("dataset_id", "file_id", F.col("fields").alias("header"))
 
 
@@ -220,16 +221,16 @@ def workbook_cells(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
     ).select("dataset_id", "file_id", "row_no", "position", "column_name", F.get(F.col("cells"), F.col("position")).alias("raw"))
 
 
-def file_headers(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
+def file_headers(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Raw headers of every listed file, delimited or workbook."""
-    return delimited_headers(listed.where(F.col("source_type") == "csv")).unionByName(
+    return delimited_headers(listed.where(F.col("source_type") == "csv"), records=records).unionByName(
         workbook_headers(listed.where(F.col("source_type") == "excel"), book_rows)
     )
 
 
-def file_cells(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
+def file_cells(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Raw cells of every listed file, delimited or workbook."""
-    return delimited_cells(listed.where(F.col("source_type") == "csv")).unionByName(
+    return delimited_cells(listed.where(F.col("source_type") == "csv"), records=records).unionByName(
         workbook_cells(listed.where(F.col("source_type") == "excel"), book_rows)
     )
 
