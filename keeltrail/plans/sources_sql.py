@@ -110,6 +110,7 @@ GROUP BY claim_id
 """
 
 SCAN_CHANGE_FEED = _NET.format(where="change_version > 2000000000000")
+NET_CHANGE_ALL = _NET.format(where="TRUE")
 CHANGE_WINDOW_BOUNDED = _NET.format(where="change_version > 1000000000000 AND change_version <= 2000000000000")
 
 CHANGE_FEED_DEDUP = """
