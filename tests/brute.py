@@ -14,7 +14,7 @@ NULL_TOKENS = {
 
 def split_records(body: str, delim: str, skip: int):
     """Records (lists of fields) of one delimited body, header first."""
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     lines = [ln[:-1] if ln.endswith("\r") else ln for ln in body.split("\n")]
     lines = lines[skip:]
