@@ -112,9 +112,13 @@ def run_table_load(
         incoming = wh.read(ds.stg_name, stage_schema(cols))
 
     new_versions = merge_into_history(hist, incoming, cols, source_systems, ds.database, load_id)
-    hist.write_load(load_id, new_versions, completed_at)
+    # Commit order: the load's folder, then its completion marker (from here
+    # on readers see the whole load), then the change-log completion. A stop
+    # before the marker leaves the load invisible; the rerun rewrites it.
+    hist.write_load(load_id, new_versions, completed_at, complete=False)
     if stop_after_history_write:
         raise StopAfterHistoryWrite(f"stopped after writing load {load_id}")
+    hist.mark_complete(load_id, completed_at)
     log.complete(log_id, completed_at)
     return hist
 

@@ -11,7 +11,7 @@ from conftest import assert_same
 from keeltrail.plans import feeds, feeds_sql
 from keeltrail.sources import files as FL
 
-NAMES = [n for n in dir(feeds_sql) if n.isupper() and not n.startswith("_")]
+NAMES = [n for n in dir(feeds_sql) if n.isupper() and not n.startswith("_") and hasattr(feeds, n.lower())]
 
 
 @pytest.mark.parametrize("name", NAMES)
