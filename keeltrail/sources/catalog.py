@@ -113,18 +113,26 @@ class ColumnInfo:
 def table_columns(catalog: DataFrame, schema: str, table: str) -> list[ColumnInfo]:
     """The catalogued columns of one table in ``column_id`` order.
 
-    This reads table metadata only (one row per column), the way a reader
-    takes a schema before planning.
+    This reads table metadata only (one row per column, a narrow projection
+    with no shuffle), the way a reader takes a schema before planning.
     """
     rows = (
-        descriptor_spark_schema(catalog)
-        .join(catalog.select("schema_name", "table_name", "column_id", "pk_ordinal", "system_type_name"), ["schema_name", "table_name", "column_id"])
-        .where((F.col("schema_name") == schema) & (F.col("table_name") == table))
-        .dropDuplicates(["column_id"])
-        .orderBy("column_id")
+        catalog.where((F.col("schema_name") == schema) & (F.col("table_name") == table))
+        .select(
+            "column_id",
+            "column_name",
+            "system_type_name",
+            "pk_ordinal",
+            F.col("is_nullable").alias("nullable"),
+            spark_type_sql(F.col("system_type_name"), F.col("precision"), F.col("scale")).alias("spark_type"),
+        )
         .collect()
     )
-    return [ColumnInfo(r.column_name, r.system_type_name, r.spark_type, r.pk_ordinal, bool(r.nullable)) for r in rows]
+    by_id = {r.column_id: r for r in rows}
+    return [
+        ColumnInfo(r.column_name, r.system_type_name, r.spark_type, r.pk_ordinal, bool(r.nullable))
+        for r in (by_id[i] for i in sorted(by_id))
+    ]
 
 
 def key_names(columns: list[ColumnInfo]) -> list[str]:
