@@ -110,18 +110,33 @@ def key_text(cfg: FeedConfig) -> list:
     return out
 
 
-def feed_history(rows: DataFrame, cfg: FeedConfig, columns: list[str], source_systems: DataFrame) -> DataFrame:
-    """All versions of a feed's history, one load per file, with ``is_current``."""
+def feed_history(rows: DataFrame, cfg: FeedConfig, columns: list[str], source_systems: DataFrame,
+                 history: DataFrame | None = None) -> DataFrame:
+    """The versions that ``rows`` (one load per file) add to a feed's history.
+
+    ``history`` holds the versions already stored (none for a first load);
+    keyed rows are sequenced after their record's current version, keyless
+    rows already in history add nothing. Adds ``is_current`` within the result.
+    """
     fp = rows.withColumn("record_hash", digest([F.col(c) for c in columns]))
+    cols = ["record_uid", "record_hash", "load_id", "row_no", "source_file_name", *columns]
     if cfg.keys:
         fp = fp.withColumn("record_uid", digest(key_text(cfg)))
         # Exact repeats inside one file count once (the first occurrence).
         first = Window.partitionBy("load_id", "record_uid", "record_hash").orderBy("row_no")
-        fp = fp.withColumn("_k", F.row_number().over(first)).where("_k = 1").drop("_k")
-        seq = H.sequence_versions(fp.select("record_uid", "record_hash", "load_id", "row_no", "source_file_name", *columns), ["row_no"])
-        versions = seq.where("is_version").drop("is_version")
+        fp = fp.withColumn("_k", F.row_number().over(first)).where("_k = 1").drop("_k").select(*cols)
+        if history is not None:
+            current = H.flag_current(history.select(*cols), ["row_no"]).where("is_current").drop("is_current")
+            seeds = current.join(fp.select("record_uid").distinct(), "record_uid", "left_semi")
+            fp = seeds.withColumn("_seed", F.lit(True)).unionByName(fp.withColumn("_seed", F.lit(False)))
+        else:
+            fp = fp.withColumn("_seed", F.lit(False))
+        seq = H.sequence_versions(fp, ["row_no"])
+        versions = seq.where(F.col("is_version") & ~F.col("_seed")).drop("is_version", "_seed")
     else:
         fp = fp.withColumn("record_uid", F.col("record_hash"))
+        if history is not None:
+            fp = fp.join(history.select("record_hash").distinct(), "record_hash", "left_anti")
         pos = F.struct("load_id", "row_no", "source_file_name")
         first = fp.groupBy("record_uid", "record_hash", *columns).agg(F.min(pos).alias("_p"))
         versions = first.select(
