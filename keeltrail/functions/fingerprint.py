@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keeltrail.functions.text import frame_texts
+from keeltrail.functions.text import frame_texts, value_text
 
 COMPAT = "compat"
 SAFE = "safe"
@@ -79,3 +79,31 @@ def with_fingerprints(
     else:
         out = out.withColumn("record_uid", F.col("record_hash"))
     return out
+
+
+# Source types whose text is Unicode: a concatenation holding one of them is
+# hashed by the source database as UTF-16LE; otherwise as single-byte text.
+UNICODE_TYPES = ("nchar", "nvarchar", "ntext", "sysname", "xml")
+
+
+def source_digest(df: DataFrame, columns: list[str], source_types: dict[str, str]) -> Column:
+    """SHA-1 of ``columns`` as the source database computes it over ``CONCAT``.
+
+    Differences from ``compat``: money renders with two decimals (the implicit
+    money-to-text conversion), and the bytes hashed are UTF-16LE when any
+    column is of a Unicode type, else ISO-8859-1 (characters outside it were
+    stored as ``?`` by a single-byte column in the first place).
+    """
+    texts = []
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    for name in columns:
+        st = (source_types.get(name) or "").lower()
+        if st in ("money", "smallmoney"):
+            texts.append(F.col(name).cast("decimal(19,2)").cast("string"))
+        else:
+            texts.append(value_text(name, fields[name], st))
+    unicode = any((source_types.get(c) or "").lower() in UNICODE_TYPES for c in columns)
+    joined = F.concat_ws("", *texts)
+    if unicode:
+        return F.sha1(F.encode(joined, "UTF-16LE"))
+    return F.sha1(F.encode(F.regexp_replace(joined, "[^\\x00-\\xFF]", "?"), "ISO-8859-1"))

@@ -278,3 +278,25 @@ def scan_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
     version, rows = snapshot(_t(spark, root, "claim_src"), _t(spark, root, "claim_changes"))
     return rows
+
+
+def hash_parity_with_source(spark: SparkSession, root: str) -> DataFrame:
+    """Key and content fingerprints of both source tables, byte for byte as the
+    source database computes them, to continue a history built there."""
+    from keeltrail.functions.fingerprint import source_digest
+
+    cat = _t(spark, root, "source_catalog")
+    out = None
+    for table in (CL.CLAIM_TABLE, ATTACH_TABLE):
+        cols = C.table_columns(cat, "dbo", table)
+        src = _t(spark, root, table)
+        types = C.source_types(cols)
+        keys = C.key_names(cols)
+        part = src.select(
+            F.lit(table).alias("table_name"),
+            F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("record_key"),
+            source_digest(src, keys, types).alias("record_uid"),
+            source_digest(src, [c.name for c in cols], types).alias("record_hash"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
