@@ -97,9 +97,16 @@ def merge_runs(
 ) -> DataFrame:
     """All runs of ``rows`` applied in order to an empty history.
 
-    Exact repeats count once. Returns one row per version with ``is_current``.
+    Exact repeats count once: rows equal in key, batch, order columns and
+    content hash are one row image. Repeats are dropped inside the same
+    ``(key, batch)`` ordering the sequencing uses, so the wide rows cross the
+    network once and are sorted once.
+    Returns one row per version with ``is_current``.
     """
-    distinct = rows.dropDuplicates()
+    w = Window.partitionBy(key, batch).orderBy(*_cols([*order, content]))
+    ident = F.struct(*_cols([*order, content]))
+    # Repeats sit next to each other in the ordered partition; drop all but one.
+    distinct = rows.withColumn("_repeat", F.lag(ident).over(w).eqNullSafe(ident)).where(~F.col("_repeat")).drop("_repeat")
     seq = sequence_versions(distinct, order, key, batch, content)
     return seq.where("is_version").drop("is_version")
 

@@ -34,7 +34,9 @@ def scan_file_listing(spark: SparkSession, root: str) -> DataFrame:
 def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Cells of every delimited landing file, as text, nulls for missing-value tokens."""
     listed = listed_files(spark, root).where(F.col("source_type") == "csv")
-    cells = FL.with_values(FL.delimited_cells(listed))
+    # Parse once: headers and data rows both read the materialized records.
+    records = FL.delimited_records(listed).checkpoint()
+    cells = FL.with_values(FL.delimited_cells(listed, records=records))
     return cells.select("dataset_id", "file_id", "row_no", "column_name", "value")
 
 

@@ -28,7 +28,9 @@ def test_matches_sql(spark, root, job, sql):
 
 def test_one_current_version_per_claim(spark, root):
     hist = claims.history_merge(spark, root)
-    bad = hist.groupBy("record_uid").agg({"is_current": "sum"}).where("`sum(is_current)` <> 1")
+    from pyspark.sql import functions as F
+
+    bad = hist.groupBy("record_uid").agg(F.sum(F.col("is_current").cast("int")).alias("n")).where("n <> 1")
     assert bad.count() == 0
 
 
