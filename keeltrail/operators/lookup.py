@@ -15,12 +15,15 @@ def source_ids(source_systems: DataFrame) -> DataFrame:
     return source_systems.groupBy("data_source_name").agg(F.min("data_source_id").alias("data_source_id"))
 
 
-def stamp_data_source(df: DataFrame, source_systems: DataFrame, name: str) -> DataFrame:
+def stamp_data_source(df: DataFrame, source_systems: DataFrame, name: str | None) -> DataFrame:
     """Add ``data_source_id`` for the source called ``name`` (upper-cased).
 
     The dimension is narrowed to that one name first, so the broadcast side
-    holds at most one row whatever the dimension's size.
+    holds at most one row whatever the dimension's size. No name, or a name
+    the dimension lacks, gives a null id.
     """
+    if name is None:
+        return df.withColumn("data_source_id", F.lit(None).cast("int"))
     one = source_ids(source_systems).where(F.col("data_source_name") == F.lit(name.upper()))
     return (
         df.withColumn("_ds_name", F.lit(name.upper()))

@@ -49,13 +49,18 @@ class FeedConfig:
     archive_path: str | None
     delete: bool
 
+    @property
+    def base_name(self) -> str:
+        # A missing vendor or process name leaves its part empty.
+        return f"{(self.vendor or '').upper()}_{(self.process or '').upper()}"
+
     @property
     def stg_name(self) -> str:
-        return f"STG_{self.vendor.upper()}_{self.process.upper()}"
+        return f"STG_{self.base_name}"
 
     @property
     def psa_name(self) -> str:
-        return f"PSA_{self.vendor.upper()}_{self.process.upper()}"
+        return f"PSA_{self.base_name}"
 
 
 def feed_config(datasets: DataFrame, dataset_id: int) -> FeedConfig:

@@ -59,6 +59,19 @@ def stage_schema(cols: list[C.ColumnInfo]):
     return C.to_struct_type(cols)
 
 
+def history_table(wh: Warehouse, name: str, cols: list[C.ColumnInfo], order_column: str | None = None) -> HistoryTable:
+    """A table history: system columns, then the source columns.
+
+    ``order_column`` adds a timestamp that orders several versions of one
+    record inside a load (a history built from extract runs needs it); rows
+    of a table load carry the load's open time there.
+    """
+    schema = stage_schema(cols)
+    if order_column:
+        schema = schema.add(order_column, "timestamp_ntz")
+    return HistoryTable(wh, name, schema, [order_column] if order_column else [])
+
+
 def run_table_load(
     wh: Warehouse,
     ds: TableDataset,
@@ -72,12 +85,13 @@ def run_table_load(
     completed_at: dt.datetime,
     min_valid_version: int | None = None,
     stop_after_history_write: bool = False,
+    order_column: str | None = None,
 ) -> HistoryTable:
     """Run one table load end to end; returns the history table."""
     spark = wh.spark
     cols = C.table_columns(catalog, ds.schema, ds.table)
     names = [c.name for c in cols]
-    hist = HistoryTable(wh, ds.psa_name, stage_schema(cols))
+    hist = history_table(wh, ds.psa_name, cols, order_column)
     hist.create()
     if not ds.psa_only:
         wh.create(ds.stg_name, stage_schema(cols))
@@ -111,7 +125,7 @@ def run_table_load(
         wh.overwrite(ds.stg_name, extract)
         incoming = wh.read(ds.stg_name, stage_schema(cols))
 
-    new_versions = merge_into_history(hist, incoming, cols, source_systems, ds.database, load_id)
+    new_versions = merge_into_history(hist, incoming, cols, source_systems, ds.database, load_id, opened_at)
     # Commit order: the load's folder, then its completion marker (from here
     # on readers see the whole load), then the change-log completion. A stop
     # before the marker leaves the load invisible; the rerun rewrites it.
@@ -124,19 +138,27 @@ def run_table_load(
 
 
 def merge_into_history(
-    hist: HistoryTable, incoming: DataFrame, cols: list[C.ColumnInfo], source_systems: DataFrame, source_name: str, load_id: int
+    hist: HistoryTable, incoming: DataFrame, cols: list[C.ColumnInfo], source_systems: DataFrame, source_name: str, load_id: int,
+    extracted_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Fingerprint ``incoming`` and return the versions it adds as load ``load_id``."""
+    """Fingerprint ``incoming`` and return the versions it adds as load ``load_id``.
+
+    With an ordering column on ``hist``, the new rows carry ``extracted_at``
+    there and are sequenced after the record's current version by it.
+    """
     names = [c.name for c in cols]
     keys = C.key_names(cols)
+    order = list(hist.order)
     rows = with_fingerprints(incoming, keys or None, names, source_types=C.source_types(cols)).withColumn(
         "load_id", F.lit(load_id).cast("bigint")
     )
-    current = hist.current().select("record_uid", "record_hash", "load_id", *names)
-    new, _ = apply_batch(current, rows.select("record_uid", "record_hash", "load_id", *names))
-    new = with_version_uid(new)
+    for o in order:
+        rows = rows.withColumn(o, F.lit(extracted_at).cast("timestamp_ntz"))
+    current = hist.current().select("record_uid", "record_hash", "load_id", *order, *names)
+    new, _ = apply_batch(current, rows.select("record_uid", "record_hash", "load_id", *order, *names), order)
+    new = with_version_uid(new, order)
     new = stamp_data_source(new, source_systems, source_name)
-    return new.select(*[c for c in SYSTEM_COLUMNS if c not in ("is_current", "load_id")], *names)
+    return new.select(*[c for c in SYSTEM_COLUMNS if c not in ("is_current", "load_id")], *names, *order)
 
 
 def history_output(hist: HistoryTable, cols: list[C.ColumnInfo]) -> DataFrame:
@@ -201,13 +223,13 @@ def claims_incremental_history_load(spark: SparkSession, root: str) -> DataFrame
     cols = C.table_columns(cat, ds.schema, ds.table)
     log, reg = ChangeLog(wh), Registry(wh)
     log.seed(read_table(spark, root, "load_log"))
-    hist = HistoryTable(wh, ds.psa_name, stage_schema(cols))
+    hist = history_table(wh, ds.psa_name, cols, "extracted_at")
     hist.create()
     base, _ = CL.claim_history(spark, root, max_load=1)
-    hist.write_loads(base.drop("is_current", "extracted_at"), COMPLETED)
+    hist.write_loads(base.drop("is_current"), COMPLETED)
     hist = run_table_load(
         wh, ds, read_table(spark, root, "claim_src"), read_table(spark, root, "claim_changes"), cat,
-        read_table(spark, root, "source_systems"), log, reg, OPENED, COMPLETED,
+        read_table(spark, root, "source_systems"), log, reg, OPENED, COMPLETED, order_column="extracted_at",
     )
     return history_output(hist, cols)
 
@@ -242,15 +264,15 @@ def stage_to_history(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, "stage-to-history")
     cat = read_table(spark, root, "source_catalog")
     cols = C.table_columns(cat, CLAIMS.schema, CLAIMS.table)
-    hist = HistoryTable(wh, CLAIMS.psa_name, stage_schema(cols))
+    hist = history_table(wh, CLAIMS.psa_name, cols, "extracted_at")
     hist.create()
     base, _ = CL.claim_history(spark, root)
-    hist.write_loads(base.drop("is_current", "extracted_at"), COMPLETED)
+    hist.write_loads(base.drop("is_current"), COMPLETED)
     wh.create(CLAIMS.stg_name, stage_schema(cols))
     wh.overwrite(CLAIMS.stg_name, read_table(spark, root, "claim_src").select(*[c.name for c in cols]))
     stage = wh.read(CLAIMS.stg_name, stage_schema(cols))
     load_id = hist.next_load_id()
-    new = merge_into_history(hist, stage, cols, read_table(spark, root, "source_systems"), CLAIMS.database, load_id)
+    new = merge_into_history(hist, stage, cols, read_table(spark, root, "source_systems"), CLAIMS.database, load_id, OPENED)
     hist.write_load(load_id, new, COMPLETED)
     return history_output(hist, cols)
 

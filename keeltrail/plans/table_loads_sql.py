@@ -48,7 +48,7 @@ SELECT version_uid, record_uid, record_hash, {_CLMSYS_ID} AS data_source_id,
        CAST(1 AS BIGINT) AS load_id, {CLAIM_COLUMNS}
 FROM base
 UNION ALL
-SELECT sha1(concat_ws(':', record_uid, record_hash, '2')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
+SELECT sha1(concat_ws(':', record_uid, record_hash, '2', '2027-01-01 02:00:00.000000')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
        CAST(2 AS BIGINT), {CLAIM_COLUMNS}
 FROM new
 """
@@ -73,7 +73,7 @@ SELECT version_uid, record_uid, record_hash, {_CLMSYS_ID} AS data_source_id,
        load_id, {CLAIM_COLUMNS}
 FROM base
 UNION ALL
-SELECT sha1(concat_ws(':', record_uid, record_hash, '366')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
+SELECT sha1(concat_ws(':', record_uid, record_hash, '366', '2027-01-01 02:00:00.000000')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
        CAST(366 AS BIGINT), {CLAIM_COLUMNS}
 FROM new
 """
