@@ -181,6 +181,20 @@ def reversions(history: DataFrame, order: Sequence[str] = (), key: str = "record
     return history.withColumn(f"earlier_{batch}", F.lag(batch).over(w)).where(F.col(f"earlier_{batch}").isNotNull())
 
 
+def current_for_batch(versions: DataFrame, batch_rows: DataFrame, order: Sequence[str] = (), key: str = "record_uid",
+                      batch: str = "load_id") -> DataFrame:
+    """Live versions, system columns only, of the records that occur in a batch.
+
+    Reads only the key, content, batch and order columns of the history,
+    keeps the records present in the batch (a semi join, which the planner
+    can turn into a runtime filter on the history scan), and finds the latest
+    version per record with a partial aggregate.
+    """
+    narrow = versions.select(key, "record_hash", batch, *order)
+    touched = narrow.join(batch_rows.select(key).distinct(), key, "left_semi")
+    return current_versions(touched, order, key, batch)
+
+
 def apply_batch(
     current: DataFrame,
     batch_rows: DataFrame,
@@ -190,13 +204,19 @@ def apply_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply incoming rows to a history whose current versions are ``current``.
 
-    ``current`` holds one row per record (its live version) with the same
-    columns as ``batch_rows``; it is narrowed to the records that occur in the
-    batch first. Returns ``(new_versions, superseded)``: the rows to append,
-    and the current versions they replace (for histories that store the flag).
+    ``current`` holds one row per record (its live version); it may carry
+    only the system columns, since its rows are never written again. It is
+    narrowed to the records that occur in the batch first. Returns
+    ``(new_versions, superseded)``: the rows to append, and the current
+    versions they replace (for histories that store the flag).
     """
     keys = batch_rows.select(key).distinct()
-    seeds = current.join(keys, key, "left_semi").withColumn("_seed", F.lit(True))
+    seeds = current.join(keys, key, "left_semi")
+    types = dict(batch_rows.dtypes)
+    for c in batch_rows.columns:
+        if c not in seeds.columns:
+            seeds = seeds.withColumn(c, F.lit(None).cast(types[c]))
+    seeds = seeds.select(*batch_rows.columns).withColumn("_seed", F.lit(True))
     incoming = batch_rows.dropDuplicates().withColumn("_seed", F.lit(False))
     seq = sequence_versions(seeds.unionByName(incoming), order, key, batch)
     new_versions = seq.where(F.col("is_version") & ~F.col("_seed")).drop("is_version", "_seed")

@@ -131,9 +131,12 @@ def feed_history(rows: DataFrame, cfg: FeedConfig, columns: list[str], source_sy
         first = Window.partitionBy("load_id", "record_uid", "record_hash").orderBy("row_no")
         fp = fp.withColumn("_k", F.row_number().over(first)).where("_k = 1").drop("_k").select(*cols)
         if history is not None:
-            current = H.flag_current(history.select(*cols), ["row_no"]).where("is_current").drop("is_current")
-            seeds = current.join(fp.select("record_uid").distinct(), "record_uid", "left_semi")
-            fp = seeds.withColumn("_seed", F.lit(True)).unionByName(fp.withColumn("_seed", F.lit(False)))
+            seeds = H.current_for_batch(history, fp, ["row_no"])
+            types = dict(fp.dtypes)
+            for c in cols:
+                if c not in seeds.columns:
+                    seeds = seeds.withColumn(c, F.lit(None).cast(types[c]))
+            fp = seeds.select(*cols).withColumn("_seed", F.lit(True)).unionByName(fp.withColumn("_seed", F.lit(False)))
         else:
             fp = fp.withColumn("_seed", F.lit(False))
         seq = H.sequence_versions(fp, ["row_no"])

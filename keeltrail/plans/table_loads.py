@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keeltrail.functions.fingerprint import with_fingerprints
 from keeltrail.operators import control as CT
-from keeltrail.operators.history import SYSTEM_COLUMNS, apply_batch, with_version_uid
+from keeltrail.operators.history import SYSTEM_COLUMNS, apply_batch, current_for_batch, with_version_uid
 from keeltrail.operators.lookup import stamp_data_source
 from keeltrail.operators.sinks import ChangeLog, HistoryTable, Registry, Warehouse
 from keeltrail.session import fresh_dir, read_table
@@ -154,8 +154,9 @@ def merge_into_history(
     )
     for o in order:
         rows = rows.withColumn(o, F.lit(extracted_at).cast("timestamp_ntz"))
-    current = hist.current().select("record_uid", "record_hash", "load_id", *order, *names)
-    new, _ = apply_batch(current, rows.select("record_uid", "record_hash", "load_id", *order, *names), order)
+    batch = rows.select("record_uid", "record_hash", "load_id", *order, *names)
+    current = current_for_batch(hist.versions(), batch, order)
+    new, _ = apply_batch(current, batch, order)
     new = with_version_uid(new, order)
     new = stamp_data_source(new, source_systems, source_name)
     return new.select(*[c for c in SYSTEM_COLUMNS if c not in ("is_current", "load_id")], *names, *order)
