@@ -1,4 +1,4 @@
-"""Reference SQL for the claims history jobs, over tables named as inputs.
+"""Independent SQL for the claims history jobs, over tables named as inputs.
 
 Each constant states what one job returns, written differently from the
 Spark plan (a single ``lag`` over each claim instead of the two-level

@@ -1,4 +1,4 @@
-"""Reference SQL for the file-feed jobs, over tables named as inputs.
+"""Independent SQL for the file-feed jobs, over tables named as inputs.
 
 Workbook rows come decoded, so their jobs state fully in SQL. Delimited
 headers are read as the first line after the skipped lines, split on the

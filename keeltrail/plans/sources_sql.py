@@ -1,4 +1,4 @@
-"""Reference SQL for the source-side jobs, over tables named as inputs."""
+"""Independent SQL for the source-side jobs, over tables named as inputs."""
 
 from __future__ import annotations
 

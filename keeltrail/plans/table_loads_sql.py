@@ -1,4 +1,4 @@
-"""Reference SQL for the table loads, over tables named as inputs."""
+"""Independent SQL for the table loads, over tables named as inputs."""
 
 from __future__ import annotations
 
