@@ -72,15 +72,19 @@ def filter_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_as_of(spark: SparkSession, root: str, k: int = 180) -> DataFrame:
-    """Each claim's version as it stood just after run ``k``."""
-    hist, cols = claim_history(spark, root)
+    """Each claim's version as it stood just after run ``k``.
+
+    Whether a row is a version depends only on earlier rows, so later runs are
+    filtered out at the scan.
+    """
+    hist, cols = claim_history(spark, root, max_load=k)
     view = H.as_of(hist, k, ORDER)
     return view.select(*[c.name for c in cols], "record_hash", "load_id")
 
 
 def history_changes_between(spark: SparkSession, root: str, a: int = 180, b: int = 270) -> DataFrame:
     """Claims whose as-of version at run ``b`` is new or differs from run ``a``."""
-    hist, _ = claim_history(spark, root)
+    hist, _ = claim_history(spark, root, max_load=max(a, b))
     out = H.changes_between(hist, a, b, ORDER)
     return out.select(
         "claim_id", "hash_a", F.col("record_hash").alias("hash_b"), F.col("load_id").alias("load_id_b"), "change_kind"
