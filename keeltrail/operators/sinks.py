@@ -128,8 +128,9 @@ class HistoryTable:
         """Write one load's versions into its own folder, then mark it complete."""
         cols = [f.name for f in self.schema.fields]
         rows = versions.withColumn("load_id", F.lit(load_id).cast("bigint")).select(*cols)
+        # Even out output files; adaptive execution sizes the partitions.
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_id")
             .parquet(self.wh.path(self.name))
@@ -140,9 +141,11 @@ class HistoryTable:
     def write_loads(self, versions: DataFrame, completed_at: dt.datetime | None = None) -> None:
         """Write versions of many loads at once (each to its folder) and mark them complete."""
         cols = [f.name for f in self.schema.fields]
-        versions.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(
-            self.wh.path(self.name)
-        )
+        # Rebalancing on load_id gives each load folder few files; adaptive
+        # execution splits a load too large for one task.
+        versions.select(*cols).hint("rebalance", "load_id").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("load_id").parquet(self.wh.path(self.name))
         done = versions.select("load_id").distinct().select(
             "load_id", F.lit(completed_at).cast("timestamp_ntz").alias("completed_at"), F.lit(None).cast("string").alias("source_file_name")
         )
