@@ -156,3 +156,32 @@ def join_expire_versions(spark: SparkSession, root: str, batch_load: int = 365)
     )
     added = H.flag_current(added, ORDER)
     return kept.unionByName(added.select("record_uid", "load_id", "extracted_at", "record_hash", "is_current"))
+
+
+def history_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract run: distinct rows extracted, new records, changed records, unchanged rows.
+
+    A version is new when it is its record's first, otherwise changed; rows
+    that add no version are unchanged. Every count is an aggregate, so a run
+    or a record of any size is combined before the shuffle.
+    """
+    rows, cols = extract_rows(spark, root)
+    hist = history_from_rows(spark, root, rows, cols)
+    pos = F.struct("load_id", "extracted_at", "record_hash")
+    first = hist.groupBy("record_uid").agg(F.min(pos).alias("_first"))
+    versions = hist.join(first, "record_uid").withColumn("_is_new", pos == F.col("_first"))
+    per_load = versions.groupBy("load_id").agg(
+        F.count(F.when(F.col("_is_new"), F.lit(1))).alias("new_records"),
+        F.count(F.when(~F.col("_is_new"), F.lit(1))).alias("changed_records"),
+    )
+    extracted = (
+        rows.select("record_uid", "load_id", "extracted_at", "record_hash").distinct()
+        .groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
+    )
+    return extracted.join(per_load, "load_id", "left").select(
+        "load_id",
+        "rows_extracted",
+        F.coalesce("new_records", F.lit(0)).alias("new_records"),
+        F.coalesce("changed_records", F.lit(0)).alias("changed_records"),
+        (F.col("rows_extracted") - F.coalesce("new_records", F.lit(0)) - F.coalesce("changed_records", F.lit(0))).alias("unchanged_rows"),
+    )

@@ -113,3 +113,20 @@ SELECT record_uid, CAST(365 AS BIGINT) AS load_id, extracted_at, record_hash,
        row_number() OVER (PARTITION BY record_uid ORDER BY extracted_at DESC, record_hash DESC) = 1 AS is_current
 FROM n
 """
+
+HISTORY_LOAD_REPORT = f"""
+WITH {_history_cte()},
+firsts AS (SELECT record_uid, min(load_id) AS l FROM hist GROUP BY record_uid),
+rows_x AS (SELECT load_id, count(*) AS rows_extracted FROM fp GROUP BY load_id),
+v AS (
+  SELECT h.load_id,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM hist e WHERE e.record_uid = h.record_uid
+                                            AND (e.load_id, e.extracted_at, e.record_hash) < (h.load_id, h.extracted_at, h.record_hash))) AS new_records,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM hist e WHERE e.record_uid = h.record_uid
+                                        AND (e.load_id, e.extracted_at, e.record_hash) < (h.load_id, h.extracted_at, h.record_hash))) AS changed_records
+  FROM hist h GROUP BY h.load_id
+)
+SELECT r.load_id, r.rows_extracted, coalesce(v.new_records, 0) AS new_records, coalesce(v.changed_records, 0) AS changed_records,
+       r.rows_extracted - coalesce(v.new_records, 0) - coalesce(v.changed_records, 0) AS unchanged_rows
+FROM rows_x r LEFT JOIN v ON v.load_id = r.load_id
+"""

@@ -18,6 +18,7 @@ CASES = [
     (claims.join_new_or_changed, Q.JOIN_NEW_OR_CHANGED),
     (claims.join_superseded, Q.JOIN_SUPERSEDED),
     (claims.join_expire_versions, Q.JOIN_EXPIRE_VERSIONS),
+    (claims.history_load_report, Q.HISTORY_LOAD_REPORT),
 ]
 
 
