@@ -300,3 +300,23 @@ def hash_parity_with_source(spark: SparkSession, root: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+LATE_AFTER_SECONDS = 86_400
+
+
+def change_feed_lag(spark: SparkSession, root: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per commit day: change rows, average and largest capture delay (seconds), and
+    rows captured more than ``late_after`` seconds after their commit.
+
+    Sizes the look-back of an incremental window; a single aggregate per day.
+    """
+    ch = _t(spark, root, "claim_changes")
+    # Whole-second difference of wall-clock times: no time zone is involved.
+    delay = F.timestamp_diff("SECOND", F.date_trunc("second", "commit_ts"), F.date_trunc("second", "captured_at"))
+    return ch.withColumn("_delay", delay).groupBy(F.to_date("commit_ts").alias("commit_day")).agg(
+        F.count(F.lit(1)).alias("change_rows"),
+        F.round(F.avg("_delay"), 3).alias("avg_delay_s"),
+        F.max("_delay").alias("max_delay_s"),
+        F.count(F.when(F.col("_delay") > late_after, F.lit(1))).alias("late_rows"),
+    )

@@ -192,3 +192,11 @@ SCAN_FILE_LISTING = f"""
 WITH {_LISTED}
 SELECT dataset_id, file_id, file_name, byte_len, CAST(seq AS INTEGER) AS seq FROM listed
 """
+
+CHANGE_FEED_LAG = """
+SELECT CAST(commit_ts AS DATE) AS commit_day, count(*) AS change_rows,
+       round(avg(epoch(date_trunc('second', captured_at)) - epoch(date_trunc('second', commit_ts))), 3) AS avg_delay_s,
+       CAST(max(epoch(date_trunc('second', captured_at)) - epoch(date_trunc('second', commit_ts))) AS BIGINT) AS max_delay_s,
+       count(*) FILTER (WHERE epoch(date_trunc('second', captured_at)) - epoch(date_trunc('second', commit_ts)) > 86400) AS late_rows
+FROM claim_changes GROUP BY 1
+"""
