@@ -28,6 +28,7 @@ from keeltrail.session import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 2_000_000
 KEPT_PIECES = 300_000
+LONG_PIECE = 100
 
 MERGES = """
 create table merges as
@@ -37,6 +38,27 @@ join vocab l on l.b = v.b[1:v.cut] join vocab r on r.b = v.b[v.cut + 1:]
 """
 
 CONTRACT = """
+with recursive step(round, piece, pos, size, t) as (
+  select 0, piece, pos, 1, t from bytes
+  union all
+  select round + 1, piece, pos, case when pos = head then width else size end, case when pos = head then merged else t end
+  from step join (
+    select piece, arg_min(pos, rank) as head, arg_min(tail, rank) as tail, arg_min(width, rank) as width, min(rank) >> 40 as merged
+    from (
+      select a.piece, a.pos, b.pos as tail, a.size + b.size as width, (m.merged << 40) + a.pos as rank
+      from (select piece, pos, size, t, pos + size as follows from step) a
+      join step b on b.pos = a.follows and b.piece = a.piece
+      join merges m on m.pair = a.t * 65536 + b.t
+    ) group by piece
+  ) best using (piece)
+  where pos <> tail
+)
+select piece, pos, t from step join (select piece, max(round) as round from step group by piece) using (piece, round)
+order by piece, pos
+"""
+
+#: The same for long pieces: all places of the lowest-ranked pair contract in one round.
+CONTRACT_LONG = """
 with recursive step(round, piece, pos, t) as (
   select 0, piece, pos, t from bytes
   union all
@@ -103,13 +125,16 @@ class _Encoder:
                 self.known[piece] = np.array([t], np.int32)
             else:
                 rest.append((piece, raw))
-        if not rest:
-            return
+        for query, some in ((CONTRACT, [x for x in rest if len(x[1]) <= LONG_PIECE]), (CONTRACT_LONG, [x for x in rest if len(x[1]) > LONG_PIECE])):
+            if some:
+                self._contract(query, some)
+
+    def _contract(self, query: str, rest: list[tuple[str, bytes]]) -> None:
         raw = np.frombuffer(b"".join(r for _, r in rest), np.uint8)
         sizes = np.array([len(r) for _, r in rest])
         self.con.register("given", pa.table({"piece": np.repeat(np.arange(len(rest)), sizes), "pos": np.arange(len(raw)), "t": self.bytes[raw]}))
         self.con.execute("create or replace temp table bytes as select * from given")
-        out = self.con.execute(CONTRACT).fetchnumpy()
+        out = self.con.execute(query).fetchnumpy()
         ids, ends = np.asarray(out["t"]).astype(np.int32), np.searchsorted(out["piece"], np.arange(len(rest) + 1))
         for i, (piece, _) in enumerate(rest):
             self.known[piece] = ids[ends[i]:ends[i + 1]].copy()

@@ -5,7 +5,8 @@ occur once in both anchor the alignment, their longest increasing subsequence is
 and the gaps between anchors are aligned in the same way. Coverage is the share of the
 template's words that are matched; notices below the threshold are left out.
 
-Texts without a notice, and null texts, give no row; a repeated notice gives a row each.
+Texts without a notice, and null texts, give no row; a repeated notice gives a row each;
+of notices that overlap, the best covered one counts.
 """
 
 from __future__ import annotations
@@ -76,10 +77,11 @@ def notices(text: list[str], template: list[str], least: float = COVERAGE) -> It
     here = np.cumsum([0, *(w in parts for w in text)])
     span = min(n + n // 4 + 1, len(text))
     start = 0
-    enough = np.flatnonzero(here[span:] - here[:len(here) - span] >= least * n)
-    for at in enough:
+    held = here[span:] - here[:len(here) - span]
+    for at in np.flatnonzero(held >= least * n):
         if at < start:
             continue
+        at += held[at:at + span].argmax()
         found = align(text[at:at + span], template)
         if len(found) >= least * n:
             first, start = int(at) + found[0][0], int(at) + found[-1][0] + 1
@@ -95,10 +97,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 split = words(text or "")
-                distinct = set(split)
+                distinct, found = set(split), []
                 for name, template in known.items():
                     if len(set(template) - distinct) <= (1 - least) * len(template) + 1e-9:
-                        out += [(doc_id, name, *x) for x in notices(split, template, least)]
+                        found += [(name, *x) for x in notices(split, template, least)]
+                found.sort(key=lambda x: (-x[3], x[1] - x[2], x[0]))
+                for i, (name, first, end, share) in enumerate(found):
+                    if all(end <= x[1] or first >= x[2] for x in found[:i]):
+                        out.append((doc_id, name, first, end, share))
             yield pd.DataFrame(out, columns=["doc_id", "license", "first_word", "end_word", "coverage"])
 
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, license string, first_word long, end_word long, coverage double")
