@@ -91,9 +91,11 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, matching columns by name to the table's columns."""
+        """Append rows, matching columns by name; columns the table lacks are an error."""
         if self.exists(name):
             cols = self.read(name).columns
+            if unknown := set(df.columns) - set(cols):
+                raise ValueError(f"table {name} has no columns {sorted(unknown)}")
             df = df.select(*cols)
         df.write.mode("append").parquet(self.path(name))
 
@@ -123,9 +125,16 @@ class HistoryTable:
         top = self.completed_loads().agg(F.max("load_id")).first()[0]
         return int(top or 0) + 1
 
+    def is_complete(self, load_id: int) -> bool:
+        return not self.completed_loads().where(F.col("load_id") == load_id).isEmpty()
+
     def write_load(self, load_id: int, versions: DataFrame, completed_at: dt.datetime | None = None, note: str | None = None,
                    complete: bool = True) -> None:
-        """Write one load's versions into its own folder, then mark it complete."""
+        """Write one load's versions into its own folder, then mark it complete.
+
+        A completed load is never written again."""
+        if self.is_complete(load_id):
+            raise ValueError(f"load {load_id} of {self.name} is complete")
         cols = [f.name for f in self.schema.fields]
         rows = versions.withColumn("load_id", F.lit(load_id).cast("bigint")).select(*cols)
         # Even out output files; adaptive execution sizes the partitions.
@@ -159,8 +168,7 @@ class HistoryTable:
         """Stored versions of completed loads (partially written loads are invisible)."""
         data = self.wh.read(self.name, self.schema)
         done = self.completed_loads().select("load_id").distinct()
-        # One small row per load: a bounded broadcast.
-        return data.join(F.broadcast(done), "load_id", "left_semi")
+        return data.join(done, "load_id", "left_semi")
 
     def read(self) -> DataFrame:
         """Completed versions with the derived ``is_current`` flag."""

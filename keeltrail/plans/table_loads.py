@@ -104,8 +104,12 @@ def run_table_load(
     registry.upsert(wanted)
 
     resumed = log.open_entry_for_load(ds.database, ds.table)
+    if resumed is not None and hist.is_complete(resumed[1]):
+        # Stopped after the load became visible: only its log entry is left to complete.
+        log.complete(resumed[0], completed_at)
+        resumed = None
     previous = log.previous_version(ds.database, ds.table) if ds.tracked else None
-    full = previous is None or (min_valid_version is not None and previous < min_valid_version)
+    full = previous is None or hist.completed_loads().isEmpty() or (min_valid_version is not None and previous < min_valid_version)
     if resumed is not None:
         log_id, load_id = resumed
     else:

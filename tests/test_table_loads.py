@@ -46,6 +46,28 @@ def test_stopped_load_is_invisible_then_resumed_once(spark, root):
     assert hist.read().count() == n
 
 
+def test_stop_after_completion_marker_keeps_every_version(spark, root, monkeypatch):
+    wh = TL._wh(spark, "late-stop")
+    cat = read_table(spark, root, "source_catalog")
+    claims = read_table(spark, root, "claim_src").orderBy("claim_id").limit(50)
+    ds = TL._dataset_from_config(spark, root, 1, cat)
+    log, reg = TL.ChangeLog(wh), TL.Registry(wh)
+    load = lambda rows: TL.run_table_load(wh, ds, rows, read_table(spark, root, "claim_changes"), cat, read_table(spark, root, "source_systems"), log, reg, TL.OPENED, TL.COMPLETED)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(log, "complete", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load(claims)
+    hist = load(claims.withColumn("claim_status", F.lit("99")))
+    first = hist.versions().where("load_id = 1").count()
+    assert first == 50
+    with pytest.raises(ValueError):
+        hist.write_load(1, hist.versions())
+
+
 def test_empty_append_writes_nothing(spark, root):
     wh = Warehouse(spark, fresh_dir(spark, "append-test"))
     src = read_table(spark, root, "claim_src")
