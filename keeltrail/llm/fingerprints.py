@@ -15,43 +15,57 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from keeltrail.session import read_table
 
 DENSE, SKETCH = 32, 512
-RANGES = 64
-KEPT_WORDS = 500_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        self[word] = h = xxhash.xxh64_intdigest(word.encode())
-        return h
-
-
-def fingerprint(text: str | None, words: dict[str, int] | None = None) -> np.ndarray:
-    """The vector of ``text``: ``DENSE`` digest lanes, then ``SKETCH`` likeness lanes."""
-    words = _WordHashes() if words is None else words
-    out = np.zeros(DENSE + SKETCH, np.uint16)
-    hashes, owner, grams = [], [], []
-    for k, line in enumerate((text or "").split("\n") if text else []):
-        out[:DENSE] += np.frombuffer(hashlib.sha512(line.encode()).digest(), np.uint16)
-        found = [words[w] for w in line.split()]
-        if len(found) < 3:
-            grams.append(xxhash.xxh64_intdigest(line.encode()))
-        hashes += found
-        owner += [k] * len(found)
-    h, k = np.array(hashes, np.uint64), np.array(owner)
-    triples = (h[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]
-    g = np.concatenate([triples[k[:-2] == k[2:]], np.array(grams, np.uint64)]) * np.uint64(0x9E3779B97F4A7C15)
-    signs = np.where(g >> np.uint64(63), 1, -1)
-    lanes = np.bincount((g >> np.uint64(40)).astype(np.int64) % SKETCH, signs, SKETCH)
-    out[DENSE:] = lanes.astype(np.int64).astype(np.uint16)
+RANGE_ROWS, FEWEST, MOST = 20_000, 64, 2000  # ranges of ids that are ordered apart
+SLICE_CHARS = 500_000
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+BASE, UNBASE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 2**64)
+BYTES = np.random.default_rng(17).integers(0, 2**64, 256, np.uint64)
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def fingerprints(texts: list[str | None]) -> np.ndarray:
+    """One vector per text: ``DENSE`` digest lanes, then ``SKETCH`` likeness lanes.
+
+    Words and short lines are hashed as polynomials of their bytes, for all texts at once."""
+    out = np.zeros((len(texts), DENSE + SKETCH), np.uint16)
+    full = [i for i, text in enumerate(texts) if text]
+    if not full:
+        return out
+    raw = [texts[i].encode() for i in full]
+    lines = [r.split(b"\n") for r in raw]
+    sizes = np.array([len(x) for x in lines])
+    digests = np.frombuffer(b"".join(hashlib.sha512(x).digest() for some in lines for x in some), np.uint16).reshape(-1, DENSE)
+    out[full, :DENSE] = np.add.reduceat(digests, np.cumsum(sizes) - sizes, axis=0, dtype=np.uint16)
+
+    flat = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
+    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(flat), x, np.uint64)]) for x in (BASE, UNBASE))
+    sums = np.r_[np.uint64(0), np.cumsum(BYTES[flat] * up[:-1])]
+    edges = np.flatnonzero(np.diff(~SPACE[flat], prepend=False))
+    first, end = edges[::2], edges[1::2]
+    h = (sums[end] - sums[first]) * down[first]
+    newline = flat == 10
+    line, ends = np.cumsum(newline)[first], np.flatnonzero(newline)
+    begins, owner = np.r_[0, ends[:-1] + 1], np.repeat(np.arange(len(full)), sizes)
+    held = np.bincount(line, minlength=len(ends))
+    short, inside = np.flatnonzero((held > 0) & (held < 3)), line[:-2] == line[2:]
+    triples = ((h[:-2] * GOLDEN ^ h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:])[inside]
+    g = np.r_[triples, (sums[ends[short]] - sums[begins[short]]) * down[begins[short]]] * GOLDEN
+    cell = owner[np.r_[line[:-2][inside], short]] * SKETCH + (g >> np.uint64(40)).astype(np.int64) % SKETCH
+    lanes = np.bincount(cell, np.where(g >> np.uint64(63), 1, -1), len(full) * SKETCH)
+    out[full, DENSE:] = lanes.astype(np.int64).astype(np.uint16).reshape(-1, SKETCH)
     return out
 
 
+def fingerprint(text: str | None) -> np.ndarray:
+    """The vector of one text."""
+    return fingerprints([text])[0]
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """0 to 1: the estimated share of word triples in common; 1 for equal fingerprints."""
     if np.array_equal(a, b):
@@ -62,13 +76,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 @F.pandas_udf(T.StringType())
 def fingerprint_text(texts: pd.Series) -> pd.Series:
-    words = _WordHashes()
-    out = []
+    out, part, size = [], [], 0
     for text in texts:
-        if len(words) > KEPT_WORDS:
-            words.clear()
-        out.append(fingerprint(text, words).tobytes().hex())
-    return pd.Series(out)
+        if part and size + len(text or "") > SLICE_CHARS:
+            out += [x.tobytes().hex() for x in fingerprints(part)]
+            part, size = [], 0
+        part.append(text)
+        size += len(text or "")
+    return pd.Series(out + [x.tobytes().hex() for x in fingerprints(part)], dtype=object)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -79,17 +94,18 @@ def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: that of the next row by ``doc_id`` (after
-    the last: the first). Rows are ordered inside ranges of ids; the first text of
-    each of at most ``RANGES`` + 1 ranges closes the gap to the range before it."""
+    the last: the first). Rows are ordered inside ranges of ids, whose number grows with
+    the table; the first text of each range closes the gap to the range before it."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cuts = sorted(set(docs.approxQuantile("doc_id", [i / RANGES for i in range(1, RANGES)], 0.002)))
-    part = F.lit(0)
-    for cut in cuts:
-        part = part + F.coalesce((F.col("doc_id") >= int(cut)).cast("int"), F.lit(0))
-    docs = docs.withColumn("part", part)
-    heads = docs.groupBy("part").agg(F.min(F.struct(F.col("doc_id"), F.col("text"))).alias("head"))
+    ranges = min(max(docs.count() // RANGE_ROWS, FEWEST), MOST)
+    cuts = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
+    place = F.coalesce("doc_id", F.lit(-2**63))
+    inner = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<long>")
+    docs = docs.withColumn("part", F.size(F.filter(inner, lambda c: place >= c)))
+    least = docs.groupBy("part").agg(F.min(place).alias("least"))
+    heads = docs.join(F.broadcast(least.withColumnRenamed("part", "p")), place == F.col("least")).groupBy("part").agg(F.min("text").alias("head"))
     order = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head.text").over(order), F.first("head.text").over(order)).alias("after"))
+    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("after"))
     inside = docs.withColumn("next_text", F.lead("text").over(Window.partitionBy("part").orderBy("doc_id", "text")))
     return inside.join(F.broadcast(heads), "part").select("doc_id", "text", F.coalesce("next_text", "after").alias("next_text"))
 
