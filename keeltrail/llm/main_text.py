@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -65,14 +66,22 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
+@lru_cache(100_000)
+def _tag_cells(path: tuple[str, ...]) -> list[int]:
+    return [xxhash.xxh32_intdigest(name) % TAGS for name in path]
+
+
+@lru_cache(500_000)
+def _word_cell(word: str) -> int:
+    return xxhash.xxh32_intdigest(word.lower()) % WORDS
+
+
 def features(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     x = np.zeros((len(page), TAGS + WORDS + 2), np.float32)
     for i, (path, text) in enumerate(page):
-        for name in path:
-            x[i, xxhash.xxh32_intdigest(name) % TAGS] = 1
+        x[i, _tag_cells(path)] = 1
         words = text.split(" ")
-        for word in words:
-            x[i, TAGS + xxhash.xxh32_intdigest(word.lower()) % WORDS] += 1 / len(words)
+        x[i, TAGS:-2] = np.bincount([_word_cell(w) for w in words], minlength=WORDS) / len(words)
         x[i, -2:] = np.log1p(len(text)) / 8, 1
     return x
 
