@@ -21,13 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     edges = kept(links.select(F.col(links.columns[0]).alias("a"), F.col(links.columns[1]).alias("b")).distinct(), "links")
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("root", F.col("node"))
-    step = 0
+    ups: list[DataFrame] = []
     while not (edges := edges.where("a <> b")).isEmpty():
         both = edges.union(edges.select("b", "a"))
-        up = kept(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), f"up-{step}")
-        labels = kept(labels.join(up, labels.root == up.a, "left").select("node", F.coalesce("up", "root").alias("root")), f"labels-{step}")
+        up = kept(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), f"up-{len(ups)}")
         left = edges.join(up, "a").select(F.col("up").alias("x"), "b")
         edges = left.join(up, left.b == up.a).select(F.col("x").alias("a"), F.col("up").alias("b")).distinct()
-        edges = kept(edges, f"edges-{step}")
-        step += 1
-    return labels
+        edges = kept(edges, f"edges-{len(ups)}")
+        ups.append(up)
+    for up in ups:
+        labels = labels.join(up, labels.root == up.a, "left").select("node", F.coalesce("up", "root").alias("root"))
+    return kept(labels, "labels")
