@@ -147,18 +147,24 @@ class HistoryTable:
         if complete:
             self.mark_complete(load_id, completed_at, note)
 
-    def write_loads(self, versions: DataFrame, completed_at: dt.datetime | None = None) -> None:
-        """Write versions of many loads at once (each to its folder) and mark them complete."""
+    def write_loads(self, versions: DataFrame, completed_at: dt.datetime | None = None, loads: DataFrame | None = None) -> None:
+        """Write versions of many loads at once (each to its folder), then mark them complete.
+
+        ``loads`` (``load_id``, ``source_file_name``) lists the loads, also those without
+        versions, and must not read this history's versions; by default it is the loads
+        of ``versions``. Completed loads are refused."""
+        if loads is None:
+            loads = versions.select("load_id", F.lit(None).cast("string").alias("source_file_name"))
+        loads = loads.distinct()
+        if not loads.join(self.completed_loads(), "load_id", "left_semi").isEmpty():
+            raise ValueError(f"some of these loads of {self.name} are complete")
         cols = [f.name for f in self.schema.fields]
         # Rebalancing on load_id gives each load folder few files; adaptive
         # execution splits a load too large for one task.
         versions.select(*cols).hint("rebalance", "load_id").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_id").parquet(self.wh.path(self.name))
-        done = versions.select("load_id").distinct().select(
-            "load_id", F.lit(completed_at).cast("timestamp_ntz").alias("completed_at"), F.lit(None).cast("string").alias("source_file_name")
-        )
-        self.wh.append(self.loads_name, done)
+        self.wh.append(self.loads_name, loads.withColumn("completed_at", F.lit(completed_at).cast("timestamp_ntz")))
 
     def mark_complete(self, load_id: int, completed_at: dt.datetime | None = None, note: str | None = None) -> None:
         row = self.wh.spark.createDataFrame([(int(load_id), completed_at, note)], LOADS_SCHEMA)

@@ -31,7 +31,7 @@ from keeltrail.functions.fingerprint import digest
 from keeltrail.functions.text import datetime_text
 from keeltrail.operators import history as H
 from keeltrail.operators.lookup import stamp_data_source
-from keeltrail.operators.sinks import HistoryTable, Warehouse
+from keeltrail.operators.sinks import LOADS_SCHEMA, HistoryTable, Warehouse
 from keeltrail.plans import feeds as FD
 from keeltrail.session import fresh_dir, read_table
 from keeltrail.sources import files as FL
@@ -88,8 +88,10 @@ def table_columns(listed: DataFrame, book_rows: DataFrame, dataset_id: int, reco
 
 def parsed_rows(listed: DataFrame, book_rows: DataFrame, cfg: FeedConfig, columns: list[str], records: DataFrame | None = None) -> DataFrame:
     """Wide text rows of a feed's conforming files, with quarantined rows removed."""
-    mine = listed.where(F.col("dataset_id") == cfg.dataset_id)
-    ok_files = FD.conformance(mine, book_rows, records).where("conforms").select("file_id")
+    mine = listed.where((F.col("dataset_id") == cfg.dataset_id) & F.col("load_id").isNotNull())
+    heads = FL.file_headers(mine, book_rows, records).select("file_id", FL.normalize_header(F.col("header")).alias("names"))
+    table = F.array(*[F.lit(c) for c in columns])
+    ok_files = heads.where((F.size(F.array_except("names", table)) == 0) & (F.size(F.array_except(table, "names")) == 0)).select("file_id")
     mine = mine.join(ok_files, "file_id", "left_semi")
     cells = FL.file_cells(mine, book_rows, records)
     ds_keys = mine.select("dataset_id", "primary_key").distinct()
@@ -100,7 +102,7 @@ def parsed_rows(listed: DataFrame, book_rows: DataFrame, cfg: FeedConfig, column
     if cfg.keys:
         rows = rows.where(F.col(cfg.keys[0][0]).isNotNull())
     rows = rows.join(bad, ["file_id", "row_no"], "left_anti")
-    names = mine.select("file_id", F.col("seq").cast("bigint").alias("load_id"), F.col("file_name").alias("source_file_name"))
+    names = mine.select("file_id", "load_id", F.col("file_name").alias("source_file_name"))
     return rows.join(names, "file_id")
 
 
@@ -174,24 +176,34 @@ def retirement(listed: DataFrame, book_rows: DataFrame, records: DataFrame | Non
 
 def run_feed_load(wh: Warehouse, datasets: DataFrame, files: DataFrame, book_rows: DataFrame, source_systems: DataFrame,
                   dataset_id: int) -> HistoryTable:
-    """Load one file feed end to end into ``wh``; returns its history table."""
-    listed = FL.list_files(datasets, files).where(F.col("dataset_id") == dataset_id).checkpoint()
+    """Load a file feed's new files end to end into ``wh``; returns its history table.
+
+    Files loaded before, by name, are skipped; new ones continue the load numbers. The
+    first file of all gives the table its columns."""
     cfg = feed_config(datasets, dataset_id)
+    listed = FL.list_files(datasets, files).where(F.col("dataset_id") == dataset_id)
+    again = wh.exists(cfg.stg_name)
+    if again:
+        loaded = wh.read(f"{cfg.psa_name}__loads", LOADS_SCHEMA)
+        top = loaded.agg(F.max("load_id")).first()[0] or 0
+        listed = listed.join(loaded.select(F.col("source_file_name").alias("file_name")), "file_name", "left_anti")
+        place = F.row_number().over(Window.partitionBy("dataset_id").orderBy("file_name"))
+        listed = listed.withColumn("seq", place.cast("int")).withColumn("load_id", (F.col("seq") + top).cast("bigint"))
+    else:
+        listed = listed.withColumn("load_id", F.col("seq").cast("bigint"))
+    listed = listed.checkpoint()
     records = parse_feed(listed)
-    columns = table_columns(listed, book_rows, dataset_id, records)
+    columns = [c for c in wh.read(cfg.stg_name).columns if c != "source_file_name"] if again else table_columns(listed, book_rows, dataset_id, records)
     text_schema = T.StructType([T.StructField("source_file_name", T.StringType())] + [T.StructField(c, T.StringType()) for c in columns])
     hist_schema = T.StructType([T.StructField("row_no", T.IntegerType())] + list(text_schema.fields))
     hist = HistoryTable(wh, cfg.psa_name, hist_schema, ["row_no"])
     hist.create()
     wh.create(cfg.stg_name, text_schema)
+    if listed.isEmpty():
+        return hist
     rows = parsed_rows(listed, book_rows, cfg, columns, records).checkpoint()
-    versions = feed_history(rows, cfg, columns, source_systems)
-    hist.write_loads(versions.drop("is_current"), COMPLETED)
-    # Loads without versions still completed: every listed file is marked.
-    done = listed.where(F.col("dataset_id") == dataset_id).select(
-        F.col("seq").cast("bigint").alias("load_id"), F.lit(COMPLETED).cast("timestamp_ntz").alias("completed_at"), F.col("file_name").alias("source_file_name")
-    )
-    wh.append(hist.loads_name, done)
+    versions = feed_history(rows, cfg, columns, source_systems, hist.versions() if again else None)
+    hist.write_loads(versions.drop("is_current"), COMPLETED, listed.select("load_id", F.col("file_name").alias("source_file_name")))
     last = rows.agg(F.max("load_id")).scalar()
     wh.overwrite(cfg.stg_name, rows.where(F.col("load_id") == last).select("source_file_name", *columns))
     # File actions are taken only now, after the history commit.

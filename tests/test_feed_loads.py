@@ -9,9 +9,14 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from keeltrail.operators.sinks import Warehouse
 from keeltrail.plans import feed_loads
+from keeltrail.plans.feed_loads import feed_output, run_feed_load
+from keeltrail.session import fresh_dir, read_table
+from keeltrail.sources.files import list_files
 
 DT_RE = re.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
 
@@ -138,3 +143,17 @@ def test_roster_current_view(spark, root):
     current = Counter((r[5], r[4], *r[6:]) for r in want if r[3])
     got = Counter(tuple(r) for r in feed_loads.roster_current_view(spark, root).select("source_file_name", "load_id", *table).collect())
     assert got == current
+
+
+@pytest.mark.parametrize("dataset_id", [5, 6])
+def test_files_loaded_day_by_day_give_the_same_history(spark, root, dataset_id):
+    tables = [read_table(spark, root, n) for n in ("job_datasets", "feed_files", "book_rows", "source_systems")]
+    listed = list_files(*tables[:2]).where(F.col("dataset_id") == dataset_id)
+    names = [r.file_name for r in listed.select("file_name").orderBy("file_name").collect()]
+    results = []
+    for days in ([names], [names[:2], names[2:], []]):
+        wh = Warehouse(spark, fresh_dir(spark, "days"))
+        for day in days:
+            hist = run_feed_load(wh, tables[0], tables[1].where(F.col("file_name").isin(day)), *tables[2:], dataset_id)
+        results.append(sorted(map(str, feed_output(hist).collect())))
+    assert results[0] == results[1] and results[0]
