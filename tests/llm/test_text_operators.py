@@ -125,6 +125,25 @@ def test_license_notice_is_found_inside_text():
     assert len(list(license_scan.notices(text * 2, notice))) == 2 and not list(license_scan.notices([], notice))
 
 
+def found_licenses(spark, texts):
+    got = [[] for _ in texts]
+    for r in license_scan.scan_licenses(docs(spark, texts)).orderBy("doc_id", "first_word").collect():
+        got[r.doc_id].append(r.license)
+    return got
+
+
+def test_each_license_line_and_whole_text_is_named(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "All rights reserved.": "reserved", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT notice", "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Distributed under the AGPLv3": "AGPL-3.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "Released under the ISC License": "ISC",
+    }
+    texts = [" ".join([*prose(1, 30), line, *prose(2, 30)]) for line in lines]
+    assert found_licenses(spark, texts) == [[name] for name in lines.values()]
+    whole = {f.name.removesuffix(".txt"): f.read_text() for f in (license_scan.files("keeltrail.llm") / "licenses").iterdir()}
+    assert len(whole) >= 15 and found_licenses(spark, [" ".join([*prose(1, 30), text, *prose(2, 30)]) for text in whole.values()]) == [[name] for name in whole]
+
+
 def test_forward_recursion_sums_all_paths():
     draw = np.random.default_rng(1)
     start, move, emit = markov_lm._normal(draw.random(markov_lm.STATES * (1 + markov_lm.STATES + markov_lm.CLASSES)))
