@@ -144,6 +144,14 @@ def test_each_license_line_and_whole_text_is_named(spark):
     assert len(whole) >= 15 and found_licenses(spark, [" ".join([*prose(1, 30), text, *prose(2, 30)]) for text in whole.values()]) == [[name] for name in whole]
 
 
+def test_license_name_and_version_must_match(spark):
+    lines = {
+        "Released under the BSD License.": ["BSD"], "Licensed under CC BY 3.0.": ["CC-BY-3.0"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"], "Released under the Foo License.": [], "Licensed under CC BY 4.0. Licensed under CC BY 3.0.": ["CC-BY-4.0", "CC-BY-3.0"],
+    }
+    assert found_licenses(spark, list(lines)) == list(lines.values())
+
+
 def test_forward_recursion_sums_all_paths():
     draw = np.random.default_rng(1)
     start, move, emit = markov_lm._normal(draw.random(markov_lm.STATES * (1 + markov_lm.STATES + markov_lm.CLASSES)))
