@@ -117,6 +117,16 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert min(got[:3]) > 0.5 > max(got[3:])
 
 
+def test_insults_across_spaces_edges_and_long_runs_are_found(spark):
+    # Insults and disguises are made up for the test.
+    texts = [" ".join(prose(i, 30) + [[], ["moron"], ["stupid"]][i % 3]) for i in range(150)]
+    model = toxicity.train_toxicity(docs(spark, texts), spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)], "doc_id long, toxic int"))
+    hidden = ["you mor on", "y o u m o r o n", "$tupid", "m 0 r 0 n", ",".join([*prose(500, 40), "moron", *prose(501, 40)]), "x" + "-m-0-r-0-n" * 30]
+    clean = ["a kind, word! or on", "mo tor on it", "=" * 3000]
+    got = [r.toxicity for r in toxicity.score_toxicity(docs(spark, hidden + clean), model).orderBy("doc_id").collect()]
+    assert min(got[:len(hidden)]) > 0.5 > max(got[len(hidden):]), got
+
+
 def test_license_notice_is_found_inside_text():
     notice = license_scan.words(license_scan.TEMPLATES["BSD"])
     text = prose(1, 50) + notice[:8] + ["oddly"] + notice[8:] + prose(2, 50)
