@@ -151,9 +151,9 @@ def _join_family(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(nodes[i], nodes[j]) for i, j in tree_links(sets)], columns=["a", "b"], dtype="int64")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` that links
-    lead to) of every row of ``docs``."""
+def _rooted(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark`` (hash of the text), ``n_shingles`` and ``root`` (one for each
+    component, null without shingles) of every row of ``docs``."""
     spark, place = docs.sparkSession, fresh_dir(docs.sparkSession, "near-duplicates")
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
@@ -173,16 +173,25 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     blocks = member.select("node", "root", "text", F.explode(meets).alias("pair"))
     links = blocks.groupBy("root", "pair").applyInPandas(_join_family, "a long, b long")
     linked = connected_components(links)
-    named = sketch.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "n_shingles", "root")
+    return sketch.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "mark", "n_shingles", "root")
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` that links
+    lead to) of every row of ``docs``."""
+    named = _rooted(docs)
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each component (that of its smallest ``doc_id``), all columns kept."""
-    first = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    ids = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi")
-    return ids.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One row of each component (that of its smallest ``doc_id``), all columns kept.
+    Different texts under one ``doc_id`` count as different documents."""
+    rows = _rooted(docs).where("doc_id is not null")
+    first = rows.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select("first.*")
+    kept = first.union(rows.where("root is null").select("doc_id", "mark")).toDF("kept_id", "kept_mark")
+    ids = docs.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_mark")), "left_semi")
+    return ids.dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

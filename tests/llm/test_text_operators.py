@@ -95,6 +95,12 @@ def test_components_match_all_pairs(spark):
     assert near_duplicates.drop_near_duplicates(docs(spark, texts)).count() == len(set(root))
 
 
+def test_repeated_ids_keep_their_different_texts(spark):
+    a, b = " ".join(prose(1, 30)), " ".join(prose(2, 30))
+    table = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (3, b)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.drop_near_duplicates(table).collect())) == sorted([(1, a), (1, b)])
+
+
 def test_ledger_applies_each_batch_once(spark, ranks):
     old = token_ledger.count_tokens(docs(spark, ["hello world", None]), ranks, "v1")
     new = token_ledger.count_tokens(docs(spark, ["hello"]), ranks, "v1")
