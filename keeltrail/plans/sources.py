@@ -158,6 +158,12 @@ def change_retention_check(spark: SparkSession, root: str) -> DataFrame:
     return out.select("schema_name", "table_name", "previous_version", "min_valid_version", "load_kind")
 
 
+def missed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Claim changes that reached the feed too late for every run so far."""
+    runs = _t(spark, root, "load_log").where((F.col("database_name") == SOURCE_DATABASE) & (F.col("table_name") == "claim_src"))
+    return CH.missed_changes(_t(spark, root, "claim_changes"), runs.where("completed_at is not null"))
+
+
 def join_changed_rows(spark: SparkSession, root: str, since: int = SINCE_VERSION) -> DataFrame:
     """Present image of every claim whose key changed after ``since``."""
     return CH.changed_rows(_t(spark, root, "claim_src"), _t(spark, root, "claim_changes"), since)

@@ -200,3 +200,20 @@ SELECT CAST(commit_ts AS DATE) AS commit_day, count(*) AS change_rows,
        count(*) FILTER (WHERE epoch(date_trunc('second', captured_at)) - epoch(date_trunc('second', commit_ts)) > 86400) AS late_rows
 FROM claim_changes GROUP BY 1
 """
+
+MISSED_CHANGES = """
+WITH one AS (
+  SELECT claim_id, change_version, arg_min(change_op, (captured_at, change_op)) AS change_op,
+         arg_min(commit_ts, (captured_at, change_op)) AS commit_ts, min(captured_at) AS first_captured_at
+  FROM claim_changes GROUP BY claim_id, change_version
+), runs AS (
+  SELECT * FROM load_log WHERE database_name = 'CLMSYS' AND table_name = 'claim_src' AND completed_at IS NOT NULL
+), bounded AS (
+  SELECT r.opened_at, (SELECT max(b.change_version) FROM runs b WHERE b.completed_at <= r.opened_at) AS bound FROM runs r
+), picked AS (
+  SELECT DISTINCT o.claim_id, b.opened_at FROM one o JOIN bounded b
+  ON b.bound IS NULL OR (o.change_version > b.bound AND o.first_captured_at <= b.opened_at)
+)
+SELECT o.* FROM one o WHERE o.change_version <= (SELECT max(change_version) FROM runs)
+AND NOT EXISTS (SELECT 1 FROM picked p WHERE p.claim_id = o.claim_id AND p.opened_at >= o.commit_ts)
+"""

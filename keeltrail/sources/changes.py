@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keeltrail.operators.lookup import as_of_step
+
 
 def net_change(
     changes: DataFrame,
@@ -76,6 +78,34 @@ def dedup_deliveries(
     )
 
 
+def missed_changes(changes: DataFrame, runs: DataFrame, keys: Sequence[str] = ("claim_id",), version: str = "change_version") -> DataFrame:
+    """Changes whose effect no completed run has read, though later versions were logged.
+
+    ``runs`` holds the completed runs of one table (``change_version``, ``opened_at``,
+    ``completed_at``). A run reads the present image of every record with a change above
+    the version of the last run completed before it opened, as far as captured by then;
+    the first run reads everything. A change captured too late for the run that covered
+    its version is missed, unless its record was read at or after its commit for another
+    change. Only a record's latest reading matters, so each change needs one lookup: the
+    last run that still covers its version.
+    """
+    log = runs.select("opened_at", "completed_at", F.col("change_version").alias("logged"))
+    bounds = log.alias("r").join(log.alias("b"), F.col("b.completed_at") <= F.col("r.opened_at"), "left").groupBy("r.opened_at").agg(
+        F.max("b.logged").alias("bound")
+    )
+    # A run later than another never has a lower bound than it.
+    steps = bounds.where("bound is not null").groupBy("bound").agg(F.max("opened_at").alias("last_opened"))
+    last_full = bounds.where("bound is null").agg(F.max("opened_at").alias("t")).scalar()
+    one = dedup_deliveries(changes, keys, version)
+    covered = as_of_step(one, version, steps, "bound", ["last_opened"])
+    read = F.when(F.col("last_opened") >= F.col("first_captured_at"), F.col("last_opened"))
+    last_read = covered.groupBy(*keys).agg(F.max(read).alias("last_read"))
+    logged = one.where(F.col(version) <= runs.agg(F.max("change_version")).scalar())
+    return logged.join(last_read, list(keys)).where(
+        ~F.coalesce(F.greatest("last_read", last_full) >= F.col("commit_ts"), F.lit(False))
+    ).select(*keys, version, "change_op", "commit_ts", "first_captured_at")
+
+
 def current_version(changes: DataFrame, database: str, version: str = "change_version") -> DataFrame:
     """The database's latest change version: the new high-water mark for a load."""
     return changes.agg(F.max(version).alias("current_version")).select(

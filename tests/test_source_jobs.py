@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 
 from conftest import assert_same, sql_rows
 from keeltrail.plans import sources, sources_sql
+from keeltrail.sources.changes import missed_changes
 
 NAMES = [n for n in dir(sources_sql) if n.isupper() and not n.startswith("_") and hasattr(sources, n.lower())]
 
@@ -59,3 +61,19 @@ def test_deleted_but_current(spark, root):
     src = {r.claim_id for r in spark.read.parquet(f"{root}/claim_src.parquet").select("claim_id").collect()}
     assert out, "expected some deleted claims still current"
     assert not (set(out) & src), "a claim still in the source is not deleted"
+
+
+def test_missed_changes_of_made_up_runs(spark):
+    t = lambda day, hour=0: dt.datetime(2026, 1, day, hour)
+    runs = spark.createDataFrame([(10, t(1), t(1, 1)), (20, t(2), t(2, 1)), (30, t(3), t(3, 1))], "change_version long, opened_at timestamp_ntz, completed_at timestamp_ntz")
+    changes = [
+        ("on time", 15, "U", t(1, 5), t(1, 6)),
+        ("late", 16, "U", t(1, 5), t(3, 6)),
+        ("late", 16, "U", t(1, 5), t(4)),
+        ("made good", 17, "U", t(1, 5), t(3, 6)), ("made good", 25, "D", t(2, 5), t(2, 6)),
+        ("before all", 5, "I", t(1) - dt.timedelta(1), t(5)),
+        ("to come", 31, "U", t(3, 5), t(3, 6)),
+    ]
+    feed = spark.createDataFrame(changes, "claim_id string, change_version long, change_op string, commit_ts timestamp_ntz, captured_at timestamp_ntz")
+    assert [tuple(r) for r in missed_changes(feed, runs).collect()] == [("late", 16, "U", t(1, 5), t(3, 6))]
+    assert missed_changes(feed, runs.limit(0)).count() == 0
