@@ -8,17 +8,19 @@ dataset configuration. Every parser emits long rows
 header column, every value as text.
 
 Delimited parsing runs on the JVM. A file's lines are exploded, and a record
-starts at a line entered outside quotes, which needs a running quote count
-over the file. That count is taken in two levels (inside fixed blocks of
-lines, then over one summary row per block) and computed for both possible
-entering parities at once, so a single huge file spreads over many tasks and
-its lines are shuffled only twice: once into blocks, once into records.
+starts at a line entered outside a quoted field. Whether a line is depends on
+all lines before it, so each line is read as a map from the state it may be
+entered in (outside or inside a quoted field) to the state it leaves. Such maps
+combine: first inside fixed blocks of lines, then over one summary row per
+block. A single huge file thus spreads over many tasks, and its lines are
+shuffled only twice: once into blocks, once into records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # The missing-value tokens the readers turn into null (pandas' default set).
 NULL_TOKENS = [
@@ -78,17 +80,54 @@ def list_files(datasets: DataFrame, files: DataFrame) -> DataFrame:
 
 # ---- delimited files --------------------------------------------------------
 
-def _field_pattern(delim: Column) -> Column:
-    """Regex matching one delimiter followed by one field (quoted or plain)."""
-    esc = F.when(delim.rlike("^[A-Za-z0-9]$"), delim).otherwise(F.concat(F.lit("\\"), delim))
-    return F.concat(esc, F.lit('("(?:[^"]++|"")*+"|[^'), esc, F.lit("]*+)"))
+def _escaped(delim: Column) -> Column:
+    return F.when(delim.rlike("^[A-Za-z0-9]$"), delim).otherwise(F.concat(F.lit("\\"), delim))
+
+
+def _fields(text: Column, delim: Column) -> Column:
+    """Fields of ``text``, which starts with a delimiter, as written.
+
+    A field that opens with a quote runs to its closing quote (a doubled quote is part
+    of it) and on to the next delimiter, or to the end of the text if none closes it.
+    Quotes elsewhere are ordinary characters."""
+    plain = F.concat(F.lit("[^"), _escaped(delim), F.lit("]*+"))
+    pattern = F.concat(_escaped(delim), F.lit('("(?:[^"]++|"")*+(?:"'), plain, F.lit(")?|"), plain, F.lit(")"))
+    return F.regexp_extract_all(text, pattern, 1)
+
+
+OPEN_FIELD = r'^"[^"]*+(?:""[^"]*+)*+$'  # a quoted field without its closing quote
 
 
 def _unquote(f: Column) -> Column:
-    """A quoted field without its quotes, doubled quotes made single."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substr(f, F.lit(2), F.length(f) - F.lit(2))
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
+    """A quoted field without its quotes, doubled quotes made single; text after the
+    closing quote stays."""
+    inner = F.regexp_extract(f, r'(?s)^"([^"]*+(?:""[^"]*+)*+)', 1)
+    rest = F.substr(f, F.length(inner) + F.lit(3))
+    return F.when(f.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(f)
+
+
+def _leaves_open(line: Column, delim: Column) -> tuple[Column, Column]:
+    """Whether a line leaves a quoted field open, entered outside and inside of one."""
+    def open_after(text: Column) -> Column:
+        last = F.element_at(_fields(text, delim), -1)
+        return F.coalesce(last.rlike(OPEN_FIELD), F.lit(False))
+
+    has_quote = line.contains('"')
+    outside = F.when(has_quote, open_after(F.concat(delim, line))).otherwise(F.lit(False))
+    # Entered inside, the line goes on as if its first field had just been opened.
+    inside = F.when(has_quote, open_after(F.concat(delim, F.lit('"'), line))).otherwise(F.lit(True))
+    return outside, inside
+
+
+def _entered_open(outside: str, inside: str, before: WindowSpec) -> tuple[Column, Column]:
+    """Whether rows in a window are entered with a field open, by how its first row was.
+
+    A row whose two outcomes agree settles the state; after it, only rows that turn the
+    state around count."""
+    turns = F.coalesce(F.sum((F.col(outside) & ~F.col(inside)).cast("int")).over(before), F.lit(0))
+    settled = F.last(F.when(F.col(outside) == F.col(inside), F.struct(F.col(outside).alias("open"), F.col("turns_to").alias("turns"))), True).over(before)
+    since = (turns - F.coalesce(settled["turns"], F.lit(0))) % 2 == 1
+    return F.coalesce(settled["open"], F.lit(False)) != since, F.coalesce(settled["open"], F.lit(True)) != since
 
 
 def delimited_records(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -108,47 +147,47 @@ def delimited_records(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFr
     lines = files.select(
         "dataset_id", "file_id", "delim", "skip", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
     ).where(F.col("pos") >= F.col("skip"))
+    outside, inside = _leaves_open(F.col("line"), F.col("delim"))
     lines = (
         lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-        .withColumn("q", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
+        .withColumn("o", outside).withColumn("i", inside)
         .withColumn("blk", F.floor(F.col("pos") / F.lit(block)))
     )
 
-    # Level 1: inside each block, for both parities the block may be entered with.
+    # Level 1: inside each block, for both states the block may be entered in.
     in_blk = Window.partitionBy("file_id", "blk").orderBy("pos")
     before = in_blk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_blk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qb = F.coalesce(F.sum("q").over(before), F.lit(0))
+    lines = lines.withColumn("turns_to", F.sum((F.col("o") & ~F.col("i")).cast("int")).over(upto))
+    open0, open1 = _entered_open("o", "i", before)
     nonblank = F.col("line") != ""
-    lines = (
-        lines.withColumn("s0", qb % 2 == 0)
-        .withColumn("s1", qb % 2 == 1)
-        .withColumn("c0", F.sum((F.col("s0") & nonblank).cast("int")).over(upto))
-        .withColumn("c1", F.sum((F.col("s1") & nonblank).cast("int")).over(upto))
+    lines = lines.withColumn("s0", ~open0).withColumn("s1", ~open1)
+    lines = lines.withColumn("c0", F.sum((F.col("s0") & nonblank).cast("int")).over(upto)).withColumn(
+        "c1", F.sum((F.col("s1") & nonblank).cast("int")).over(upto)
     )
+    leaves = lambda s: F.when(F.col(s), F.col("o")).otherwise(F.col("i"))
     summary = lines.groupBy("file_id", "blk").agg(
-        F.sum("q").alias("bq"), F.max("c0").alias("t0"), F.max("c1").alias("t1")
+        F.max_by(leaves("s0"), "pos").alias("o"), F.max_by(leaves("s1"), "pos").alias("i"), F.max("c0").alias("t0"), F.max("c1").alias("t1")
     )
 
     # Level 2: one row per block, ordered per file.
-    over_blk = Window.partitionBy("file_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("par", F.coalesce(F.sum("bq").over(over_blk), F.lit(0)) % 2)
-    summary = summary.withColumn(
-        "starts_before",
-        F.coalesce(F.sum(F.when(F.col("par") == 0, F.col("t0")).otherwise(F.col("t1"))).over(over_blk), F.lit(0)),
-    ).select("file_id", "blk", "par", "starts_before")
+    blocks = Window.partitionBy("file_id").orderBy("blk")
+    over_blk = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("turns_to", F.sum((F.col("o") & ~F.col("i")).cast("int")).over(blocks))
+    summary = summary.withColumn("entered_open", _entered_open("o", "i", over_blk)[0])
+    starts = F.sum(F.when(F.col("entered_open"), F.col("t1")).otherwise(F.col("t0"))).over(over_blk)
+    summary = summary.select("file_id", "blk", "entered_open", F.coalesce(starts, F.lit(0)).alias("starts_before"))
 
     placed = lines.join(summary, ["file_id", "blk"])
-    start = F.when(F.col("par") == 0, F.col("s0")).otherwise(F.col("s1"))
-    rec = F.when(F.col("par") == 0, F.col("c0")).otherwise(F.col("c1")) + F.col("starts_before")
+    start = F.when(F.col("entered_open"), F.col("s1")).otherwise(F.col("s0"))
+    rec = F.when(F.col("entered_open"), F.col("c1")).otherwise(F.col("c0")) + F.col("starts_before")
     placed = placed.where(~(start & (F.col("line") == ""))).withColumn("rec", rec)
 
     records = placed.groupBy("dataset_id", "file_id", "delim", "rec").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda x: x["line"]), "\n").alias("text")
     )
-    fields = F.regexp_extract_all(F.concat(F.col("delim"), F.col("text")), _field_pattern(F.col("delim")), 1)
-    unq = F.transform(fields, _unquote)
-    return records.select("dataset_id", "file_id", "rec", unq.alias("fields"))
+    fields = F.transform(_fields(F.concat("delim", "text"), F.col("delim")), _unquote)
+    return records.select("dataset_id", "file_id", "rec", fields.alias("fields"))
 
 
 def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:

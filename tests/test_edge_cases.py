@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -107,6 +108,17 @@ def test_quoting_and_blank_lines(spark):
     assert (1, "amt", "007") in got
 
 
+def test_quotes_anywhere_equal_a_walk_through_the_text(spark):
+    draw = random.Random(9)
+    bodies = ['id|n\n1|5" pipe\n2|x\n3|y', 'id|n\n1|"open\n2|x\n\n3|y', 'id|n\n1|"a"b"|"c\n"d|\n2|""\n3|""""', '"id|\n1|2']
+    bodies += ["id|n\n" + "".join(draw.choices(['"', '""', "|", "\n", "a", "b ", "\r\n"], k=draw.randint(5, 60))) for _ in range(150)]
+    files = spark.createDataFrame([(1, i, b, "|", 0) for i, b in enumerate(bodies)], "dataset_id int, file_id bigint, body string, delimiter string, skip_rows int")
+    want = {(i, r, tuple(fields)) for i, b in enumerate(bodies) for r, fields in enumerate(brute.split_records(b, "|", 0), 1)}
+    for block in (1, 3, 1000):
+        got = {(r.file_id, r.rec, tuple(r.fields)) for r in FL.delimited_records(files, block).collect()}
+        assert got == want, (block, sorted(got ^ want)[:4], bodies[min(got ^ want)[0]])
+
+
 def test_long_footer_leaves_no_rows(spark):
     listed = spark.createDataFrame([(8, 1, -3)], "dataset_id int, file_id bigint, skip_rows int")
     rows = spark.createDataFrame(
