@@ -20,13 +20,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DATETIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 DATE_TEXT_FORMAT = "yyyy-MM-dd"
 
 
-def datetime_text(c: Column | str) -> Column:
-    """A datetime rendered with exactly three fraction digits (sentinel years kept)."""
-    return F.date_format(F.col(c) if isinstance(c, str) else c, DATETIME_TEXT_FORMAT)
+def datetime_text(c: Column | str, digits: int = 3) -> Column:
+    """A datetime rendered with exactly ``digits`` fraction digits (sentinel years kept).
+
+    The text is that of the stored wall-clock time, in whatever time zone the session is."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, digits), digits, "0"))
 
 
 def rowversion_hex(c: Column | str) -> Column:

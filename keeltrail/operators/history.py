@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeltrail.functions.fingerprint import version_uid
+from keeltrail.functions.text import datetime_text
 
 SYSTEM_COLUMNS = ["version_uid", "record_uid", "record_hash", "data_source_id", "is_current", "load_id"]
 
@@ -121,7 +122,7 @@ def with_version_uid(versions: DataFrame, position: Sequence[str] = ()) -> DataF
     parts = []
     for name in position:
         if types[name].startswith("timestamp"):
-            parts.append(F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+            parts.append(datetime_text(name, 6))
         else:
             parts.append(F.col(name))
     return versions.withColumn("version_uid", version_uid("record_uid", "record_hash", "load_id", *parts))

@@ -48,6 +48,11 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("completed_at", T.TimestampNTZType()),
     T.StructField("source_file_name", T.StringType()),
+    # What becomes of the source file now that its load is committed.
+    T.StructField("file_action", T.StringType()),
+    T.StructField("target_path", T.StringType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_rejected", T.LongType()),
 ])
 
 
@@ -91,12 +96,16 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, matching columns by name; columns the table lacks are an error."""
+        """Append rows, matching columns by name; columns the table lacks are an error.
+
+        No rows write nothing."""
         if self.exists(name):
             cols = self.read(name).columns
             if unknown := set(df.columns) - set(cols):
                 raise ValueError(f"table {name} has no columns {sorted(unknown)}")
             df = df.select(*cols)
+            if df.isEmpty():
+                return
         df.write.mode("append").parquet(self.path(name))
 
 
@@ -128,8 +137,7 @@ class HistoryTable:
     def is_complete(self, load_id: int) -> bool:
         return not self.completed_loads().where(F.col("load_id") == load_id).isEmpty()
 
-    def write_load(self, load_id: int, versions: DataFrame, completed_at: dt.datetime | None = None, note: str | None = None,
-                   complete: bool = True) -> None:
+    def write_load(self, load_id: int, versions: DataFrame, completed_at: dt.datetime | None = None, complete: bool = True) -> None:
         """Write one load's versions into its own folder, then mark it complete.
 
         A completed load is never written again."""
@@ -145,17 +153,15 @@ class HistoryTable:
             .parquet(self.wh.path(self.name))
         )
         if complete:
-            self.mark_complete(load_id, completed_at, note)
+            self.mark_complete(load_id, completed_at)
 
     def write_loads(self, versions: DataFrame, completed_at: dt.datetime | None = None, loads: DataFrame | None = None) -> None:
         """Write versions of many loads at once (each to its folder), then mark them complete.
 
-        ``loads`` (``load_id``, ``source_file_name``) lists the loads, also those without
-        versions, and must not read this history's versions; by default it is the loads
-        of ``versions``. Completed loads are refused."""
-        if loads is None:
-            loads = versions.select("load_id", F.lit(None).cast("string").alias("source_file_name"))
-        loads = loads.distinct()
+        ``loads`` (``load_id`` and any other columns of the completed-loads list) lists the
+        loads, also those without versions, and must not read this history's versions; by
+        default it is the loads of ``versions``. Completed loads are refused."""
+        loads = (versions.select("load_id") if loads is None else loads).distinct()
         if not loads.join(self.completed_loads(), "load_id", "left_semi").isEmpty():
             raise ValueError(f"some of these loads of {self.name} are complete")
         cols = [f.name for f in self.schema.fields]
@@ -164,11 +170,15 @@ class HistoryTable:
         versions.select(*cols).hint("rebalance", "load_id").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_id").parquet(self.wh.path(self.name))
-        self.wh.append(self.loads_name, loads.withColumn("completed_at", F.lit(completed_at).cast("timestamp_ntz")))
+        self._mark(loads, completed_at)
+
+    def _mark(self, loads: DataFrame, completed_at: dt.datetime | None) -> None:
+        known = loads.withColumn("completed_at", F.lit(completed_at).cast("timestamp_ntz"))
+        fields = [F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LOADS_SCHEMA.fields]
+        self.wh.append(self.loads_name, known.select(*fields))
 
-    def mark_complete(self, load_id: int, completed_at: dt.datetime | None = None, note: str | None = None) -> None:
-        row = self.wh.spark.createDataFrame([(int(load_id), completed_at, note)], LOADS_SCHEMA)
-        self.wh.append(self.loads_name, row)
+    def mark_complete(self, load_id: int, completed_at: dt.datetime | None = None, rows_read: int | None = None) -> None:
+        self._mark(self.wh.spark.createDataFrame([(int(load_id), rows_read)], "load_id long, rows_read long"), completed_at)
 
     def versions(self) -> DataFrame:
         """Stored versions of completed loads (partially written loads are invisible)."""

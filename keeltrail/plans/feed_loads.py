@@ -7,21 +7,28 @@ are fingerprinted and merged into history:
 
 * keyed feeds: a row becomes a new current version when its content differs
   from its key's current version (rows of one file taken in row order, exact
-  repeats once); rows with a null or over-long key, or a declared datetime
-  key that does not read, are quarantined;
+  repeats once);
 * keyless feeds: the content hash is the record id, so a row already in
   history adds nothing and every version stays current.
 
+Files whose header does not fit, and rows whose declared key is missing, too
+long or of the wrong type, go to the feed's quarantine table instead.
+
 All files are merged in one job, each load into its own history folder, which
-gives the same versions as merging them one after another. After the commit,
-each file is archived, deleted or kept as configured (a quarantined file is
-kept), and the stage holds the last loaded file's rows.
+gives the same versions as merging them one after another. The quarantine and
+the stage (the last file's rows) are written first. The list of completed loads
+then makes everything visible in one write, together with what is due for each
+file: archived, deleted or kept (always kept if quarantined). A run stopped
+before that write is simply done again; after it, nothing is left to do here.
+The library moves and deletes no landing file itself: ``due_file_actions`` lists
+the files that may go, for whatever looks after the landing folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,6 +69,10 @@ class FeedConfig:
     def psa_name(self) -> str:
         return f"PSA_{self.base_name}"
 
+    @property
+    def rejects_name(self) -> str:
+        return f"{self.psa_name}__rejects"
+
 
 def feed_config(datasets: DataFrame, dataset_id: int) -> FeedConfig:
     """The options of one file dataset (one configuration row)."""
@@ -83,27 +94,14 @@ def table_columns(listed: DataFrame, book_rows: DataFrame, dataset_id: int, reco
     """The feed's table columns: the normalized header of its first file (metadata)."""
     mine = listed.where(F.col("dataset_id") == dataset_id)
     heads = FL.file_headers(mine.where(F.col("seq") == 1), book_rows, records)
-    return list(heads.select(FL.normalize_header(F.col("header")).alias("n")).first().n)
-
-
-def parsed_rows(listed: DataFrame, book_rows: DataFrame, cfg: FeedConfig, columns: list[str], records: DataFrame | None = None) -> DataFrame:
-    """Wide text rows of a feed's conforming files, with quarantined rows removed."""
-    mine = listed.where((F.col("dataset_id") == cfg.dataset_id) & F.col("load_id").isNotNull())
-    heads = FL.file_headers(mine, book_rows, records).select("file_id", FL.normalize_header(F.col("header")).alias("names"))
-    table = F.array(*[F.lit(c) for c in columns])
-    ok_files = heads.where((F.size(F.array_except("names", table)) == 0) & (F.size(F.array_except(table, "names")) == 0)).select("file_id")
-    mine = mine.join(ok_files, "file_id", "left_semi")
-    cells = FL.file_cells(mine, book_rows, records)
-    ds_keys = mine.select("dataset_id", "primary_key").distinct()
-    bad = FD.length_violations(cells, ds_keys).select("file_id", "row_no").unionByName(
-        FD.cast_failures(cells, ds_keys).select("file_id", "row_no")
-    )
-    rows = FL.cells_to_rows(FL.with_values(cells), columns)
-    if cfg.keys:
-        rows = rows.where(F.col(cfg.keys[0][0]).isNotNull())
-    rows = rows.join(bad, ["file_id", "row_no"], "left_anti")
-    names = mine.select("file_id", "load_id", F.col("file_name").alias("source_file_name"))
-    return rows.join(names, "file_id")
+    return list(heads.select(F.slice(FL.normalize_header(F.col("header")), 1, F.col("table_width")).alias("n")).first().n)
+
+
+def accepted_rows(rows: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``FD.judged_rows`` that may be loaded, one text column for each of ``columns``."""
+    good = rows.where(F.col("conforms") & (F.size("problems") == 0))
+    wide = good.select("file_id", "row_no", "source_file_name", *[FD.value_of(F.lit(c)).alias(c) for c in columns])
+    return wide.join(files.select("file_id", "load_id"), "file_id")
 
 
 def key_text(cfg: FeedConfig) -> list:
@@ -157,13 +155,9 @@ def feed_history(rows: DataFrame, cfg: FeedConfig, columns: list[str], source_sy
     return versions.select(*H.SYSTEM_COLUMNS, "row_no", "source_file_name", *columns)
 
 
-RETIREMENT_SCHEMA = "dataset_id int, file_id bigint, file_name string, action string, target_path string"
-
-
-def retirement(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def retirement(listed: DataFrame, conforming: DataFrame) -> DataFrame:
     """What happens to each listed file after its load: archived, deleted or kept."""
-    conf = FD.conformance(listed, book_rows, records).select("file_id", "conforms")
-    f = listed.join(conf, "file_id", "left")
+    f = listed.join(conforming.select("file_id", "conforms"), "file_id", "left")
     archive = F.coalesce(F.col("archive_file"), F.lit(False))
     delete = F.coalesce(F.col("delete_file"), F.lit(False))
     ok = F.coalesce(F.col("conforms"), F.lit(False))
@@ -174,6 +168,66 @@ def retirement(listed: DataFrame, book_rows: DataFrame, records: DataFrame | Non
     )
 
 
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("dataset_id", T.IntegerType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("source_file_name", T.StringType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw_value", T.StringType()),
+    T.StructField("row_values", T.ArrayType(T.StringType())),
+    T.StructField("load_id", T.LongType()),
+])
+
+
+def feed_history_table(wh: Warehouse, cfg: FeedConfig, columns: list[str]) -> HistoryTable:
+    """The feed's history, its stage and its quarantine, created if missing."""
+    texts = [T.StructField(c, T.StringType()) for c in ["source_file_name", *columns]]
+    hist = HistoryTable(wh, cfg.psa_name, T.StructType([T.StructField("row_no", T.IntegerType()), *texts]), ["row_no"])
+    hist.create()
+    wh.create(cfg.rejects_name, REJECTS_SCHEMA, ["load_id"])
+    # The stage comes last: once it exists, the feed's columns are settled.
+    wh.create(cfg.stg_name, T.StructType(texts))
+    return hist
+
+
+def load_files(hist: HistoryTable, cfg: FeedConfig, listed: DataFrame, book_rows: DataFrame, records: DataFrame, columns: list[str],
+               source_systems: DataFrame, completed_at: dt.datetime = COMPLETED) -> None:
+    """Load files (``listed`` with their ``load_id``) into the feed's tables and commit them."""
+    wh = hist.wh
+    conforming = FD.conformance(listed, book_rows, records, columns).checkpoint()
+    rows = FD.judged_rows(listed, book_rows, conforming, records).checkpoint()
+    loads = listed.select("file_id", "load_id")
+    FD.rejects(listed, conforming, rows).join(loads, "file_id").select(*REJECTS_SCHEMA.fieldNames()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("load_id").parquet(wh.path(cfg.rejects_name))
+
+    good = accepted_rows(rows, loads, columns)
+    last = good.agg(F.max("load_id")).first()[0]
+    wh.overwrite(cfg.stg_name, good.where(F.col("load_id") == F.lit(last)).select("source_file_name", *columns))
+
+    versions = feed_history(good, cfg, columns, source_systems, None if hist.completed_loads().isEmpty() else hist.versions())
+    counts = rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("conforms") | (F.size("problems") > 0)).alias("rows_rejected")
+    )
+    marks = retirement(listed, conforming).join(loads, "file_id").join(counts, "file_id", "left").select(
+        "load_id", F.col("file_name").alias("source_file_name"), F.col("action").alias("file_action"), "target_path",
+        F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
+    )
+    hist.write_loads(versions.drop("is_current"), completed_at, marks)
+
+
+def due_file_actions(hist: HistoryTable) -> DataFrame:
+    """Files of committed loads that are to be archived (to ``target_path``) or deleted."""
+    return hist.completed_loads().where("file_action in ('archived', 'deleted')").select("source_file_name", "file_action", "target_path")
+
+
+def quarantine(hist: HistoryTable, cfg: FeedConfig) -> DataFrame:
+    """What the feed's committed loads rejected."""
+    return hist.wh.read(cfg.rejects_name, REJECTS_SCHEMA).join(hist.completed_loads().select("load_id"), "load_id", "left_semi")
+
+
 def run_feed_load(wh: Warehouse, datasets: DataFrame, files: DataFrame, book_rows: DataFrame, source_systems: DataFrame,
                   dataset_id: int) -> HistoryTable:
     """Load a file feed's new files end to end into ``wh``; returns its history table.
@@ -182,32 +236,19 @@ def run_feed_load(wh: Warehouse, datasets: DataFrame, files: DataFrame, book_row
     first file of all gives the table its columns."""
     cfg = feed_config(datasets, dataset_id)
     listed = FL.list_files(datasets, files).where(F.col("dataset_id") == dataset_id)
-    again = wh.exists(cfg.stg_name)
+    again, top = wh.exists(cfg.stg_name), 0
     if again:
         loaded = wh.read(f"{cfg.psa_name}__loads", LOADS_SCHEMA)
         top = loaded.agg(F.max("load_id")).first()[0] or 0
         listed = listed.join(loaded.select(F.col("source_file_name").alias("file_name")), "file_name", "left_anti")
         place = F.row_number().over(Window.partitionBy("dataset_id").orderBy("file_name"))
-        listed = listed.withColumn("seq", place.cast("int")).withColumn("load_id", (F.col("seq") + top).cast("bigint"))
-    else:
-        listed = listed.withColumn("load_id", F.col("seq").cast("bigint"))
-    listed = listed.checkpoint()
+        listed = listed.withColumn("seq", place.cast("int"))
+    listed = listed.withColumn("load_id", (F.col("seq") + top).cast("bigint")).checkpoint()
     records = parse_feed(listed)
     columns = [c for c in wh.read(cfg.stg_name).columns if c != "source_file_name"] if again else table_columns(listed, book_rows, dataset_id, records)
-    text_schema = T.StructType([T.StructField("source_file_name", T.StringType())] + [T.StructField(c, T.StringType()) for c in columns])
-    hist_schema = T.StructType([T.StructField("row_no", T.IntegerType())] + list(text_schema.fields))
-    hist = HistoryTable(wh, cfg.psa_name, hist_schema, ["row_no"])
-    hist.create()
-    wh.create(cfg.stg_name, text_schema)
-    if listed.isEmpty():
-        return hist
-    rows = parsed_rows(listed, book_rows, cfg, columns, records).checkpoint()
-    versions = feed_history(rows, cfg, columns, source_systems, hist.versions() if again else None)
-    hist.write_loads(versions.drop("is_current"), COMPLETED, listed.select("load_id", F.col("file_name").alias("source_file_name")))
-    last = rows.agg(F.max("load_id")).scalar()
-    wh.overwrite(cfg.stg_name, rows.where(F.col("load_id") == last).select("source_file_name", *columns))
-    # File actions are taken only now, after the history commit.
-    wh.append("FILE_ACTIONS", retirement(listed, book_rows, records))
+    hist = feed_history_table(wh, cfg, columns)
+    if not listed.isEmpty():
+        load_files(hist, cfg, listed, book_rows, records, columns, source_systems)
     return hist
 
 
@@ -235,7 +276,26 @@ def roster_current_view(spark: SparkSession, root: str) -> DataFrame:
 def file_retirement(spark: SparkSession, root: str) -> DataFrame:
     """What each listed landing file's load does with it afterwards."""
     listed = FL.list_files(read_table(spark, root, "job_datasets"), read_table(spark, root, "feed_files"))
-    return retirement(listed, read_table(spark, root, "book_rows"))
+    return retirement(listed, FD.conformance(listed, read_table(spark, root, "book_rows")))
+
+
+def feed_loads_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """All file feeds loaded day after day, each run with the files that arrived that day.
+
+    Every run is a fresh start that finds only its own day's files and the tables that
+    earlier runs left."""
+    wh = Warehouse(spark, fresh_dir(spark, "feeds-by-day"))
+    ds, files = read_table(spark, root, "job_datasets"), read_table(spark, root, "feed_files")
+    day = F.to_date("modified_at")
+    listed = FL.list_files(ds, files.drop("body"))
+    histories = {}
+    # The driver sees days and dataset numbers only.
+    for r in listed.select(day.alias("day"), "dataset_id").distinct().orderBy("day", "dataset_id").collect():
+        histories[r.dataset_id] = run_feed_load(wh, ds, files.where(day == F.lit(r.day)), read_table(spark, root, "book_rows"),
+                                                read_table(spark, root, "source_systems"), r.dataset_id)
+    columns = ["source_file_name", "load_id", "record_uid", "record_hash", "data_source_id", "is_current"]
+    parts = [h.read().select(F.lit(n).cast("int").alias("dataset_id"), *columns) for n, h in histories.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def provider_roster_feed_load(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,15 @@ with delimited file bodies (``feed_files``) and decoded workbook rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keeltrail.session import read_table
+from keeltrail.operators.sinks import Warehouse
+from keeltrail.session import fresh_dir, read_table
 from keeltrail.sources import files as FL
 
+DATETIME_TYPES = ["datetime", "datetime2", "date", "smalldatetime"]
+
 
 def _inputs(spark: SparkSession, root: str):
     ds = read_table(spark, root, "job_datasets")
@@ -97,8 +100,7 @@ def file_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Data rows per listed file, tagged with the file's base name."""
     ds, ff, br = _inputs(spark, root)
     listed = FL.list_files(ds, ff)
-    cells = FL.file_cells(listed, br)
-    rows = cells.select("file_id", "row_no").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
+    rows = FL.file_rows(listed, br).groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
     return listed.join(rows, "file_id", "left").select(
         "dataset_id",
         F.col("file_name").alias("source_file_name"),
@@ -156,26 +158,27 @@ def feed_header_variants(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def conformance(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def conformance(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
     """Per listed file: whether its column names, as a set, equal its table's.
 
-    The table's columns are the normalized header of the dataset's first file.
+    The table's columns are ``columns`` where it exists, else those of the dataset's first
+    file. A file without a header row may have fewer columns, but not more. An empty file
+    has no names and does not conform.
     """
-    heads = FL.file_headers(listed, book_rows, records).select("dataset_id", "file_id", FL.normalize_header(F.col("header")).alias("names"))
-    seqs = listed.select("file_id", "seq")
-    heads = heads.join(seqs, "file_id")
-    table = heads.where(F.col("seq") == 1).select("dataset_id", F.col("names").alias("table_names"))
-    out = heads.join(table, "dataset_id", "left")
-    missing = F.array_sort(F.array_except(F.col("table_names"), F.col("names")))
-    extra = F.array_sort(F.array_except(F.col("names"), F.col("table_names")))
-    return out.select(
-        "dataset_id",
-        "file_id",
-        "seq",
-        ((F.size(missing) == 0) & (F.size(extra) == 0)).alias("conforms"),
-        missing.alias("missing_columns"),
-        extra.alias("extra_columns"),
-    )
+    names = FL.normalize_header(F.col("header"))
+    heads = FL.file_headers(listed, book_rows, records).select("file_id", names.alias("names"), F.slice(names, 1, F.col("table_width")).alias("table_names"))
+    files = listed.select("dataset_id", "file_id", "seq", F.coalesce("first_row_header", F.lit(True)).alias("named")).join(heads, "file_id", "left")
+    if columns is None:
+        table = files.where(F.col("seq") == 1).select("dataset_id", "table_names")
+        files = files.drop("table_names").join(table, "dataset_id", "left")
+    else:
+        files = files.withColumn("table_names", F.array(*[F.lit(c) for c in columns]))
+    none = F.array().cast("array<string>")
+    files = files.withColumn("names", F.coalesce("names", none)).withColumn("table_names", F.coalesce("table_names", none))
+    missing = F.array_sort(F.array_except("table_names", "names"))
+    extra = F.array_sort(F.array_except("names", "table_names"))
+    conforms = (F.size("names") > 0) & (F.size(extra) == 0) & ((F.size(missing) == 0) | ~F.col("named"))
+    return files.select("dataset_id", "file_id", "seq", conforms.alias("conforms"), missing.alias("missing_columns"), extra.alias("extra_columns"), "table_names")
 
 
 def file_schema_conformance(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +225,7 @@ def length_violations(cells: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def cast_failures(cells: DataFrame, datasets: DataFrame) -> DataFrame:
     """Cells of declared datetime keys that are null or do not read as a date."""
-    keys = declared_keys(datasets).where(F.lower("data_type").isin("datetime", "datetime2", "date", "smalldatetime"))
+    keys = declared_keys(datasets).where(F.lower("data_type").isin(DATETIME_TYPES))
     v = FL.with_values(cells).join(F.broadcast(keys.select("dataset_id", "column_name")), ["dataset_id", "column_name"])
     return v.where(FL.parse_datetime_text(F.col("value")).isNull()).select(
         "dataset_id", "file_id", "row_no", "column_name", F.col("value").alias("raw_value")
@@ -241,6 +244,58 @@ def key_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     return cast_failures(FL.file_cells(FL.list_files(ds, ff), br), ds)
 
 
+def value_of(name: Column) -> Column:
+    """The value of the column called ``name`` in a row of ``FL.file_rows``; null if the file lacks it."""
+    return F.get(F.col("values"), (F.array_position("names", name) - 1).cast("int"))
+
+
+def key_problems(primary_key: Column) -> Column:
+    """Declared key columns that a data row fails, with the reason and the value."""
+    def check(key: Column) -> Column:
+        value = value_of(key["column_name"])
+        reason = (
+            F.when(value.isNull(), "null")
+            .when(F.lower(key["data_type"]).isin(DATETIME_TYPES) & FL.parse_datetime_text(value).isNull(), "type")
+            .when(F.length(value) > key["length"], "length")
+        )
+        return F.struct(key["column_name"].alias("column_name"), reason.alias("reason"), value.alias("raw_value"))
+
+    found = F.filter(F.transform(primary_key, check), lambda x: x["reason"].isNotNull())
+    return F.coalesce(found, F.array().cast("array<struct<column_name:string,reason:string,raw_value:string>>"))
+
+
+def judged_rows(listed: DataFrame, book_rows: DataFrame, conforming: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Data rows of every listed file with ``conforms`` (the file's header fits its table)
+    and ``problems`` (of the row's declared key): one pass tells loaded from rejected rows."""
+    files = listed.select("file_id", F.col("file_name").alias("source_file_name"), "primary_key").join(conforming.select("file_id", "conforms"), "file_id")
+    rows = FL.file_rows(listed, book_rows, records).join(files, "file_id")
+    return rows.withColumn("problems", key_problems(F.col("primary_key"))).drop("primary_key")
+
+
+def rejects(listed: DataFrame, conforming: DataFrame, rows: DataFrame) -> DataFrame:
+    """What is not loaded: a row per file whose header does not fit, and per failed key
+    column of each row of the other files, with the reason and all values of the row."""
+    none = lambda kind: F.lit(None).cast(kind)
+    files = listed.select("dataset_id", "file_id", F.col("file_name").alias("source_file_name")).join(
+        conforming.where(~F.col("conforms")).select("file_id"), "file_id", "left_semi"
+    )
+    headers = files.select("dataset_id", "file_id", "source_file_name", none("int").alias("row_no"), none("string").alias("column_name"),
+                           F.lit("header").alias("reason"), none("string").alias("raw_value"), none("array<string>").alias("row_values"))
+    keys = rows.where("conforms").select("dataset_id", "file_id", "source_file_name", "row_no", F.explode("problems").alias("p"), F.col("values").alias("row_values"))
+    return headers.unionByName(keys.select("dataset_id", "file_id", "source_file_name", "row_no", "p.*", "row_values"))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every file and row that the feeds reject, written to and read from a quarantine table."""
+    ds, ff, br = _inputs(spark, root)
+    listed = FL.list_files(ds, ff)
+    records = FL.delimited_records(listed.where(F.col("source_type") == "csv")).checkpoint()
+    conforming = conformance(listed, br, records)
+    wh = Warehouse(spark, fresh_dir(spark, "quarantine"))
+    wh.append("QUARANTINE", rejects(listed, conforming, judged_rows(listed, br, conforming, records)))
+    return wh.read("QUARANTINE")
+
+
 ELIGIBILITY_COLUMNS = ["MEMBER_ID", "LAST_NAME", "FIRST_NAME", "DOB", "GENDER", "PLAN_CODE", "GROUP_NO", "EFF_DT", "TERM_DT", "PREMIUM", "PCP_ID"]
 
 

@@ -69,7 +69,7 @@ def list_files(datasets: DataFrame, files: DataFrame) -> DataFrame:
     """
     ds = datasets.where(F.col("source_type").isin("csv", "excel")).select(
         "dataset_id", "source_type", F.col("path").alias("folder"), "skip_rows", "delimiter", "primary_key",
-        "archive_file", "archive_file_path", "delete_file", "vendor_name", "process_name",
+        "archive_file", "archive_file_path", "delete_file", "vendor_name", "process_name", "first_row_header",
     )
     ext = F.regexp_extract(F.col("file_name"), r"\.([^.]*)$", 1)
     kind_ok = F.when(F.col("source_type") == "csv", ext.isin(*DELIMITED_EXTENSIONS)).otherwise(ext.isin(*WORKBOOK_EXTENSIONS))
@@ -131,21 +131,23 @@ def _entered_open(outside: str, inside: str, before: WindowSpec) -> tuple[Column
 
 
 def delimited_records(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Records of each delimited file: ``(file_id, rec, fields)``; ``rec`` 1 is the header.
+    """Records of each delimited file: ``(file_id, rec, fields, has_header)``; ``rec`` 1 is
+    the header, unless the dataset's ``first_row_header`` is false.
 
     ``listed`` has ``dataset_id, file_id, body, delimiter, skip_rows``. Lines
     split at LF (a CR before it dropped, a leading byte-order mark dropped);
     ``skip_rows`` n > 0 drops the first n lines; blank lines between records
     are skipped; a quoted field may span lines.
     """
+    has_header = F.coalesce(F.col("first_row_header"), F.lit(True)) if "first_row_header" in listed.columns else F.lit(True)
     files = listed.select(
-        "dataset_id", "file_id",
+        "dataset_id", "file_id", has_header.alias("has_header"),
         F.coalesce(F.col("delimiter"), F.lit("|")).alias("delim"),
         F.greatest(F.coalesce(F.col("skip_rows"), F.lit(0)), F.lit(0)).alias("skip"),
         F.regexp_replace(F.col("body"), "^\ufeff", "").alias("body"),
     ).where(F.col("body").isNotNull())
     lines = files.select(
-        "dataset_id", "file_id", "delim", "skip", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
+        "dataset_id", "file_id", "has_header", "delim", "skip", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
     ).where(F.col("pos") >= F.col("skip"))
     outside, inside = _leaves_open(F.col("line"), F.col("delim"))
     lines = (
@@ -183,11 +185,26 @@ def delimited_records(listed: DataFrame, block: int = LINES_PER_BLOCK) -> DataFr
     rec = F.when(F.col("entered_open"), F.col("c1")).otherwise(F.col("c0")) + F.col("starts_before")
     placed = placed.where(~(start & (F.col("line") == ""))).withColumn("rec", rec)
 
-    records = placed.groupBy("dataset_id", "file_id", "delim", "rec").agg(
+    records = placed.groupBy("dataset_id", "file_id", "has_header", "delim", "rec").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda x: x["line"]), "\n").alias("text")
     )
     fields = F.transform(_fields(F.concat("delim", "text"), F.col("delim")), _unquote)
-    return records.select("dataset_id", "file_id", "rec", fields.alias("fields"))
+    return records.select("dataset_id", "file_id", "has_header", "rec", fields.alias("fields"))
+
+
+def _delimited_rows(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:
+    """Data rows with their file's column names: ``(dataset_id, file_id, row_no, names, fields)``."""
+    recs = records if records is not None else delimited_records(listed, block)
+    headers = delimited_headers(listed, block, recs).select("file_id", normalize_header(F.col("header")).alias("names"))
+    data = recs.where((F.col("rec") > 1) | ~F.col("has_header"))
+    row_no = (F.col("rec") - F.col("has_header").cast("int")).cast("int").alias("row_no")
+    return data.join(headers, "file_id").select("dataset_id", "file_id", row_no, "names", "fields")
+
+
+def _to_cells(rows: DataFrame) -> DataFrame:
+    return rows.select("dataset_id", "file_id", "row_no", F.posexplode("names").alias("position", "column_name"), "fields").select(
+        "dataset_id", "file_id", "row_no", "position", "column_name", F.get(F.col("fields"), F.col("position")).alias("raw")
+    )
 
 
 def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:
@@ -197,24 +214,22 @@ def delimited_cells(listed: DataFrame, block: int = LINES_PER_BLOCK, records: Da
     trailing field); ``row_no`` counts data records from 1. ``records`` may be
     a materialized result of ``delimited_records`` to parse only once.
     """
-    recs = records if records is not None else delimited_records(listed, block)
-    headers = recs.where(F.col("rec") == 1).select("file_id", normalize_header(F.col("fields")).alias("names"))
-    data = recs.where(F.col("rec") > 1)
-    return data.join(headers, "file_id").select(
-        "dataset_id",
-        "file_id",
-        (F.col("rec") - 1).cast("int").alias("row_no"),
-        F.posexplode("names").alias("position", "column_name"),
-        "fields",
-    ).select(
-        "dataset_id", "file_id", "row_no", "position", "column_name", F.get(F.col("fields"), F.col("position")).alias("raw")
-    )
+    return _to_cells(_delimited_rows(listed, block, records))
 
 
 def delimited_headers(listed: DataFrame, block: int = LINES_PER_BLOCK, records: DataFrame | None = None) -> DataFrame:
-    """Raw header fields of each delimited file: ``(dataset_id, file_id, header)``."""
+    """Header fields of each delimited file: ``(dataset_id, file_id, header, table_width)``.
+
+    Columns of a file without a header row are named by position, from 0, as far as its
+    widest record goes. ``table_width`` is how many columns a table made for this file
+    gets: all of the header, or as many as its first record has fields."""
     recs = records if records is not None else delimited_records(listed, block)
-    return recs.where(F.col("rec") == 1).select("dataset_id", "file_id", F.col("fields").alias("header"))
+    named = recs.where((F.col("rec") == 1) & F.col("has_header")).select("dataset_id", "file_id", F.col("fields").alias("header"), F.size("fields").alias("table_width"))
+    bare = recs.where(~F.col("has_header")).groupBy("dataset_id", "file_id").agg(
+        F.max(F.size("fields")).alias("n"), F.max(F.when(F.col("rec") == 1, F.size("fields"))).alias("table_width")
+    )
+    positions = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: i.cast("string"))
+    return named.unionByName(bare.select("dataset_id", "file_id", positions.alias("header"), "table_width"))
 
 
 # ---- workbooks --------------------------------------------------------------
@@ -232,7 +247,7 @@ def workbook_headers(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
     """The header row of each workbook's first sheet: ``(dataset_id, file_id, header)``."""
     rows = _first_sheets(listed, book_rows)
     return rows.where(F.col("row_no") == _header_row_no(F.col("skip"))).select(
-        "dataset_id", "file_id", F.col("cells").alias("header")
+        "dataset_id", "file_id", F.col("cells").alias("header"), F.size("cells").alias("table_width")
     )
 
 
@@ -251,13 +266,27 @@ def workbook_data_rows(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
     return data.withColumn("_from_end", from_end).where(F.col("_from_end") > footer).drop("_from_end")
 
 
+def _workbook_rows(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
+    headers = workbook_headers(listed, book_rows).select("file_id", normalize_header(F.col("header")).alias("names"))
+    rows = workbook_data_rows(listed, book_rows).join(headers, "file_id")
+    return rows.select("dataset_id", "file_id", "row_no", "names", F.col("cells").alias("fields"))
+
+
 def workbook_cells(listed: DataFrame, book_rows: DataFrame) -> DataFrame:
     """Raw cells of workbook data rows: one row per data row and header column."""
-    headers = workbook_headers(listed, book_rows).select("file_id", normalize_header(F.col("header")).alias("names"))
-    data = workbook_data_rows(listed, book_rows)
-    return data.join(headers, "file_id").select(
-        "dataset_id", "file_id", "row_no", F.posexplode("names").alias("position", "column_name"), "cells"
-    ).select("dataset_id", "file_id", "row_no", "position", "column_name", F.get(F.col("cells"), F.col("position")).alias("raw"))
+    return _to_cells(_workbook_rows(listed, book_rows))
+
+
+def file_rows(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Data rows of every listed file: ``(dataset_id, file_id, row_no, names, values)``.
+
+    ``values`` are the parsed values (null for a missing-value token or a missing field)
+    in the order of ``names``, the file's column names."""
+    rows = _delimited_rows(listed.where(F.col("source_type") == "csv"), records=records).unionByName(
+        _workbook_rows(listed.where(F.col("source_type") == "excel"), book_rows)
+    )
+    values = F.transform("names", lambda _, i: null_tokens_to_null(F.get(F.col("fields"), i)))
+    return rows.select("dataset_id", "file_id", "row_no", "names", values.alias("values"))
 
 
 def file_headers(listed: DataFrame, book_rows: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -293,14 +322,14 @@ DATE_OR_DATETIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 
 def parse_datetime_text(c: Column) -> Column:
-    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` (trimmed) as timestamp; else null."""
-    t = F.trim(c)
+    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as timestamp, white space around it aside; else null."""
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
     return F.when(
         t.rlike(DATE_OR_DATETIME),
         F.when(
-            F.length(t) == 10, F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
-        ).otherwise(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
-    ).cast("timestamp_ntz")
+            F.length(t) == 10, t.try_cast("date").cast("timestamp_ntz")
+        ).otherwise(t.try_cast("timestamp_ntz")),
+    )
 
 
 def date_named_columns(columns: list[str]) -> list[str]:
