@@ -13,10 +13,11 @@ the ones the extract computes at the source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeltrail.functions.fingerprint import with_fingerprints
+from keeltrail.functions.text import frame_texts
 from keeltrail.operators import history as H
 from keeltrail.operators.lookup import stamp_data_source
 from keeltrail.session import read_table
@@ -97,6 +98,22 @@ def history_reversions(spark: SparkSession, root: str) -> DataFrame:
     return H.reversions(hist, ORDER).select("record_uid", "load_id", "extracted_at", "earlier_load_id")
 
 
+def history_column_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns changed with each new version of a claim, with old and new values.
+
+    Values are compared as the texts that ``record_hash`` is made of, null like empty
+    text. One ordered pass compares each version with the one before it."""
+    hist, cols = claim_history(spark, root)
+    names = [c.name for c in cols]
+    texts = F.array(*[F.struct(F.lit(n).alias("column_name"), t.alias("v")) for n, t in zip(names, frame_texts(hist, names, C.source_types(cols)))])
+    order = Window.partitionBy("record_uid").orderBy("load_id", *ORDER, "record_hash")
+    rows = hist.select("record_uid", "record_hash", "claim_id", "load_id", *ORDER, texts.alias("new"))
+    rows = rows.select("*", F.row_number().over(order).alias("version_no"), F.lag("new").over(order).alias("old")).where("version_no > 1")
+    pairs = F.zip_with("new", "old", lambda n, o: F.struct(n["column_name"].alias("column_name"), o["v"].alias("old_value"), n["v"].alias("new_value")))
+    changed = F.filter(pairs, lambda p: F.coalesce(p["old_value"], F.lit("")) != F.coalesce(p["new_value"], F.lit("")))
+    return rows.select("claim_id", "version_no", "load_id", *ORDER, F.inline(changed))
+
+
 def _split_batch(spark: SparkSession, root: str, last_history_load: int = 364, batch_load: int = 365):
     """History ``H`` of runs up to ``last_history_load`` and batch ``B`` of one run."""
     rows, cols = extract_rows(spark, root)

@@ -7,7 +7,7 @@ sequencing), so the two can be compared row for row.
 
 from __future__ import annotations
 
-from keeltrail.functions.sql_text import CLAIM_COLUMNS, claim_hash, dt_micro_text
+from keeltrail.functions.sql_text import CLAIM_COLUMNS, bit_text, claim_hash, date_text, dt_micro_text, dt_text
 
 
 def _history_cte(where: str = "TRUE") -> str:
@@ -130,3 +130,22 @@ SELECT r.load_id, r.rows_extracted, coalesce(v.new_records, 0) AS new_records, c
        r.rows_extracted - coalesce(v.new_records, 0) - coalesce(v.changed_records, 0) AS unchanged_rows
 FROM rows_x r LEFT JOIN v ON v.load_id = r.load_id
 """
+
+_TEXTS = {
+    **{c: c for c in ("claim_id", "member_id", "provider_id", "claim_type", "claim_status", "diag_codes", "remarks")},
+    **{c: f"CAST({c} AS VARCHAR)" for c in ("billed_amt", "paid_amt", "units")},
+    "received_dt": dt_text("received_dt"), "service_from": date_text("service_from"), "service_to": date_text("service_to"), "is_adjusted": bit_text("is_adjusted"),
+}
+
+HISTORY_COLUMN_CHANGES = f"""
+WITH {_history_cte()},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY load_id, extracted_at, record_hash) AS n FROM hist
+),
+cells AS (
+  {' UNION ALL '.join(f"SELECT claim_id, n, load_id, extracted_at, '{c}' AS column_name, {text} AS v FROM numbered" for c, text in _TEXTS.items())}
+)
+SELECT b.claim_id, CAST(b.n AS INTEGER) AS version_no, b.load_id, b.extracted_at, b.column_name, a.v AS old_value, b.v AS new_value
+FROM cells a JOIN cells b ON b.claim_id = a.claim_id AND b.n = a.n + 1 AND b.column_name = a.column_name
+WHERE coalesce(a.v, '') <> coalesce(b.v, '')
+"""

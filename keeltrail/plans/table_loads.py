@@ -18,6 +18,7 @@ open entry, rewrites the same load folder, and completes that entry.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,10 @@ def run_table_load(
     stop_after_history_write: bool = False,
     order_column: str | None = None,
 ) -> HistoryTable:
-    """Run one table load end to end; returns the history table."""
+    """Run one table load end to end; returns the history table.
+
+    ``min_valid_version`` is the oldest version the change feed still reaches back to; by
+    default, that of its oldest row."""
     spark = wh.spark
     cols = C.table_columns(catalog, ds.schema, ds.table)
     names = [c.name for c in cols]
@@ -109,14 +113,16 @@ def run_table_load(
         log.complete(resumed[0], completed_at)
         resumed = None
     previous = log.previous_version(ds.database, ds.table) if ds.tracked else None
+    version = None
+    if ds.tracked and changes is not None:
+        # Taken before the read: what changes in between is read again next time.
+        version, oldest = changes.agg(F.max("change_version"), F.min("change_version")).first()
+        min_valid_version = oldest if min_valid_version is None else min_valid_version
     full = previous is None or hist.completed_loads().isEmpty() or (min_valid_version is not None and previous < min_valid_version)
     if resumed is not None:
         log_id, load_id = resumed
     else:
         load_id = hist.next_load_id()
-        version = None
-        if ds.tracked and changes is not None:
-            version = changes.agg(F.max("change_version")).first()[0]
         log_id = log.open(ds.database, ds.table, version, opened_at, load_id)
 
     extract = source.select(*names)
@@ -136,7 +142,7 @@ def run_table_load(
     hist.write_load(load_id, new_versions, completed_at, complete=False)
     if stop_after_history_write:
         raise StopAfterHistoryWrite(f"stopped after writing load {load_id}")
-    hist.mark_complete(load_id, completed_at)
+    hist.mark_complete(load_id, completed_at, extract.count())
     log.complete(log_id, completed_at)
     return hist
 
@@ -262,8 +268,46 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     return log.entries().select("change_log_id", "database_name", "table_name", "change_version", "opened_at", "completed_at")
 
 
-def stage_to_history(spark: SparkSession, root: str) -> DataFrame:
-    """A fully reloaded stage (the claims table) merged into the extract history as one more load."""
+def claims_load_past_retention(spark: SparkSession, root: str, last_run: int = 180, paused: dt.datetime = dt.datetime(2026, 6, 30),
+                               retained_from: int = 3_000_000_000_000) -> DataFrame:
+    """Claims loaded after a long pause, into the history and change log of the runs before it.
+
+    The change feed has dropped everything below ``retained_from``. If the last completed
+    run's version is older, changes are missing from the feed and the whole table is read."""
+    from keeltrail.plans import claims as CL
+
+    wh = _wh(spark, "claims-pause")
+    cat = read_table(spark, root, "source_catalog")
+    ds = _dataset_from_config(spark, root, 1, cat)
+    cols = C.table_columns(cat, ds.schema, ds.table)
+    log, reg = ChangeLog(wh), Registry(wh)
+    log.seed(read_table(spark, root, "load_log").where(F.col("completed_at") < F.lit(paused)))
+    hist = history_table(wh, ds.psa_name, cols, "extracted_at")
+    hist.create()
+    base, _ = CL.claim_history(spark, root, max_load=last_run)
+    runs = read_table(spark, root, "claim_extracts").where(F.col("load_id") <= last_run).select("load_id")
+    hist.write_loads(base.drop("is_current"), COMPLETED, runs)
+    changes = read_table(spark, root, "claim_changes").where(F.col("change_version") >= retained_from)
+    hist = run_table_load(
+        wh, ds, read_table(spark, root, "claim_src"), changes, cat, read_table(spark, root, "source_systems"), log, reg, OPENED, COMPLETED,
+        min_valid_version=retained_from, order_column="extracted_at",
+    )
+    return history_output(hist, cols)
+
+
+def stage_drift(stage: DataFrame, current: DataFrame, keys: list[str], columns: list[str], source_types: dict[str, str]) -> DataFrame:
+    """Stage rows that differ from their record's current version: keys, both hashes.
+
+    Hashes are taken anew from the columns as stored, so a wrongly written value shows
+    even under the right ``record_hash``. A record without a current version has no
+    ``history_hash``; one with several has a row for each that differs."""
+    staged = with_fingerprints(stage, keys, columns, source_types=source_types).select(*keys, "record_uid", F.col("record_hash").alias("stage_hash"))
+    stored = with_fingerprints(current.select(*columns), keys, columns, source_types=source_types).select("record_uid", F.col("record_hash").alias("history_hash"))
+    return staged.join(stored, "record_uid", "left").where(~F.col("stage_hash").eqNullSafe(F.col("history_hash"))).select(*keys, "stage_hash", "history_hash")
+
+
+def _stage_into_history(spark: SparkSession, root: str, check: Callable[[HistoryTable, DataFrame], DataFrame] | None = None):
+    """The claims stage merged into the extract history; ``check`` looks before and after."""
     from keeltrail.plans import claims as CL
 
     wh = _wh(spark, "stage-to-history")
@@ -272,16 +316,37 @@ def stage_to_history(spark: SparkSession, root: str) -> DataFrame:
     hist = history_table(wh, CLAIMS.psa_name, cols, "extracted_at")
     hist.create()
     base, _ = CL.claim_history(spark, root)
-    hist.write_loads(base.drop("is_current"), COMPLETED)
+    hist.write_loads(base.drop("is_current"), COMPLETED, read_table(spark, root, "claim_extracts").select("load_id"))
     wh.create(CLAIMS.stg_name, stage_schema(cols))
     wh.overwrite(CLAIMS.stg_name, read_table(spark, root, "claim_src").select(*[c.name for c in cols]))
     stage = wh.read(CLAIMS.stg_name, stage_schema(cols))
+    before = check(hist, stage).checkpoint() if check else None
     load_id = hist.next_load_id()
     new = merge_into_history(hist, stage, cols, read_table(spark, root, "source_systems"), CLAIMS.database, load_id, OPENED)
     hist.write_load(load_id, new, COMPLETED)
+    return hist, cols, before, check(hist, stage) if check else None
+
+
+def stage_to_history(spark: SparkSession, root: str) -> DataFrame:
+    """A fully reloaded stage (the claims table) merged into the extract history as one more load."""
+    hist, cols, _, _ = _stage_into_history(spark, root)
     return history_output(hist, cols)
 
 
+def stage_history_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Claims whose stage row differs from history, before and after the stage is merged.
+
+    What is listed before is what the load must write; anything listed after it is a fault."""
+    cols = C.table_columns(read_table(spark, root, "source_catalog"), CLAIMS.schema, CLAIMS.table)
+    names = [c.name for c in cols]
+
+    def check(hist: HistoryTable, stage: DataFrame) -> DataFrame:
+        return stage_drift(stage, hist.current(), C.key_names(cols), names, C.source_types(cols))
+
+    _, _, before, after = _stage_into_history(spark, root, check)
+    return before.select(F.lit("before").alias("point"), "*").unionByName(after.select(F.lit("after").alias("point"), "*"))
+
+
 def sink_append(spark: SparkSession, root: str) -> DataFrame:
     """A table of the first run's claims with every claim row appended by column name."""
     wh = _wh(spark, "sink-append")

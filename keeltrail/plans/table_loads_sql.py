@@ -53,9 +53,13 @@ SELECT sha1(concat_ws(':', record_uid, record_hash, '2', '2027-01-01 02:00:00.00
 FROM new
 """
 
-STAGE_TO_HISTORY = f"""
+
+
+def _table_into_history(runs: str, load_id: int) -> str:
+    """The claims table applied whole, as one load, to the history of the given extract runs."""
+    return f"""
 WITH fp AS (
-  SELECT DISTINCT x.*, sha1(x.claim_id) AS record_uid, {claim_hash('x.')} AS record_hash FROM claim_extracts x
+  SELECT DISTINCT x.*, sha1(x.claim_id) AS record_uid, {claim_hash('x.')} AS record_hash FROM claim_extracts x WHERE {runs}
 ),
 seq AS (SELECT fp.*, lag(record_hash) OVER (PARTITION BY record_uid ORDER BY load_id, extracted_at, record_hash) AS prev FROM fp),
 base AS (
@@ -73,11 +77,25 @@ SELECT version_uid, record_uid, record_hash, {_CLMSYS_ID} AS data_source_id,
        load_id, {CLAIM_COLUMNS}
 FROM base
 UNION ALL
-SELECT sha1(concat_ws(':', record_uid, record_hash, '366', '2027-01-01 02:00:00.000000')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
-       CAST(366 AS BIGINT), {CLAIM_COLUMNS}
+SELECT sha1(concat_ws(':', record_uid, record_hash, '{load_id}', '2027-01-01 02:00:00.000000')), record_uid, record_hash, {_CLMSYS_ID}, TRUE,
+       CAST({load_id} AS BIGINT), {CLAIM_COLUMNS}
 FROM new
 """
 
+
+STAGE_TO_HISTORY = _table_into_history("TRUE", 366)
+
+# The stored version of mid-2026 lies below what the feed retains, so the table is read whole.
+CLAIMS_LOAD_PAST_RETENTION = _table_into_history("load_id <= 180", 181)
+
+STAGE_HISTORY_DRIFT = f"""
+WITH last AS (
+  SELECT claim_id, arg_max({claim_hash()}, (load_id, extracted_at, {claim_hash()})) AS history_hash FROM claim_extracts GROUP BY claim_id
+)
+SELECT 'before' AS point, s.claim_id, {claim_hash('s.')} AS stage_hash, l.history_hash
+FROM claim_src s LEFT JOIN last l ON l.claim_id = s.claim_id WHERE l.history_hash IS DISTINCT FROM {claim_hash('s.')}
+"""
+
 CHANGE_LOG = """
 SELECT change_log_id, database_name, table_name, change_version, opened_at, completed_at FROM load_log
 UNION ALL

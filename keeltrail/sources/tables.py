@@ -7,17 +7,15 @@ that changes during the read is read again by the next incremental load
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def snapshot(source: DataFrame, changes: DataFrame | None = None) -> tuple[Column | None, DataFrame]:
-    """``(version, rows)``: the high-water mark taken first, then the table.
+def snapshot(source: DataFrame, changes: DataFrame | None = None) -> tuple[int | None, DataFrame]:
+    """``(version, rows)``: the high-water mark, taken now, then the table to read.
 
-    ``version`` is a scalar subquery over the change feed (or None without one),
-    so it is evaluated with the plan that uses it.
-    """
-    version = changes.agg(F.max("change_version")).scalar() if changes is not None else None
+    Without a change feed, or with an empty one, there is no version."""
+    version = changes.agg(F.max("change_version")).first()[0] if changes is not None else None
     return version, source
 
 

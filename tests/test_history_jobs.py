@@ -19,6 +19,7 @@ CASES = [
     (claims.join_superseded, Q.JOIN_SUPERSEDED),
     (claims.join_expire_versions, Q.JOIN_EXPIRE_VERSIONS),
     (claims.history_load_report, Q.HISTORY_LOAD_REPORT),
+    (claims.history_column_changes, Q.HISTORY_COLUMN_CHANGES),
 ]
 
 
