@@ -27,10 +27,11 @@ the files that may go, for whatever looks after the landing folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,9 +93,10 @@ def parse_feed(listed: DataFrame) -> DataFrame:
 
 def table_columns(listed: DataFrame, book_rows: DataFrame, dataset_id: int, records: DataFrame | None = None) -> list[str]:
     """The feed's table columns: the normalized header of its first file (metadata)."""
-    mine = listed.where(F.col("dataset_id") == dataset_id)
-    heads = FL.file_headers(mine.where(F.col("seq") == 1), book_rows, records)
-    return list(heads.select(F.slice(FL.normalize_header(F.col("header")), 1, F.col("table_width")).alias("n")).first().n)
+    first = listed.where((F.col("dataset_id") == dataset_id) & (F.col("seq") == 1))
+    heads = FL.file_headers(first, book_rows, records).join(first.select("file_id"), "file_id", "left_semi")
+    names = heads.select(F.slice(FL.normalize_header(F.col("header")), 1, F.col("table_width")).alias("n")).first()
+    return list(names.n) if names else []
 
 
 def accepted_rows(rows: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
@@ -286,16 +288,20 @@ def feed_loads_by_day(spark: SparkSession, root: str) -> DataFrame:
     earlier runs left."""
     wh = Warehouse(spark, fresh_dir(spark, "feeds-by-day"))
     ds, files = read_table(spark, root, "job_datasets"), read_table(spark, root, "feed_files")
+    books, systems = read_table(spark, root, "book_rows"), read_table(spark, root, "source_systems")
     day = F.to_date("modified_at")
-    listed = FL.list_files(ds, files.drop("body"))
-    histories = {}
     # The driver sees days and dataset numbers only.
-    for r in listed.select(day.alias("day"), "dataset_id").distinct().orderBy("day", "dataset_id").collect():
-        histories[r.dataset_id] = run_feed_load(wh, ds, files.where(day == F.lit(r.day)), read_table(spark, root, "book_rows"),
-                                                read_table(spark, root, "source_systems"), r.dataset_id)
-    columns = ["source_file_name", "load_id", "record_uid", "record_hash", "data_source_id", "is_current"]
-    parts = [h.read().select(F.lit(n).cast("int").alias("dataset_id"), *columns) for n, h in histories.items()]
-    return reduce(DataFrame.unionByName, parts)
+    days = FL.list_files(ds, files.drop("body")).groupBy("dataset_id").agg(F.array_sort(F.collect_set(day)).alias("days")).collect()
+
+    def load(feed: Row) -> DataFrame:
+        for d in feed.days:
+            hist = run_feed_load(wh, ds, files.where(day == F.lit(d)), books, systems, feed.dataset_id)
+        columns = ["source_file_name", "load_id", "record_uid", "record_hash", "data_source_id", "is_current"]
+        return hist.read().select(F.lit(feed.dataset_id).alias("dataset_id"), *columns)
+
+    # Feeds share no tables, so each goes through its days beside the others.
+    with ThreadPoolExecutor() as pool:
+        return reduce(DataFrame.unionByName, pool.map(load, days))
 
 
 def provider_roster_feed_load(spark: SparkSession, root: str) -> DataFrame:

@@ -157,3 +157,43 @@ def test_files_loaded_day_by_day_give_the_same_history(spark, root, dataset_id):
             hist = run_feed_load(wh, tables[0], tables[1].where(F.col("file_name").isin(day)), *tables[2:], dataset_id)
         results.append(sorted(map(str, feed_output(hist).collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_every_row_is_loaded_or_quarantined_and_nothing_is_left_undone(spark, monkeypatch):
+    """Two made-up files; the second has a wrong header, and the first run stops before its commit."""
+    body = "ID|DAY|N\n1|2026-01-01|a\n|2026-01-01|b\n22|x|c\n333|2026-01-02|d\n1|2026-01-01|a\n"
+    key = [("ID", "varchar", 2), ("DAY", "datetime", None)]
+    schema = ("dataset_id int, source_type string, path string, skip_rows int, delimiter string, first_row_header boolean, archive_file boolean, archive_file_path string, "
+              "delete_file boolean, vendor_name string, process_name string, primary_key array<struct<column_name:string,data_type:string,length:int>>")
+    datasets = spark.createDataFrame([(1, "csv", "/in", 0, "|", None, True, "/old", None, "v", "p", key)], schema)
+    files = spark.createDataFrame([(1, "/in", "a.txt", body), (2, "/in", "b.txt", "ID|OTHER\n1|2\n"), (3, "/in", "c.txt", "")], "file_id long, folder string, file_name string, body string")
+    books = spark.createDataFrame([], "file_id bigint, sheet_pos int, sheet_name string, row_no int, cells array<string>")
+    systems = spark.createDataFrame([], "data_source_id int, data_source_name string")
+    wh = Warehouse(spark, fresh_dir(spark, "quarantine-test"))
+
+    def stopped(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(feed_loads.HistoryTable, "_mark", stopped)
+        run_feed_load(wh, datasets, files, books, systems, 1)
+    for _ in range(2):
+        hist = run_feed_load(wh, datasets, files, books, systems, 1)
+    assert [(r.ID, r.N, r.is_current) for r in hist.read().collect()] == [("1", "a", True)]
+    rejected = feed_loads.quarantine(hist, feed_loads.feed_config(datasets, 1)).collect()
+    assert sorted((r.file_id, r.row_no or 0, r.column_name or "", r.reason) for r in rejected) == [
+        (1, 2, "ID", "null"), (1, 3, "DAY", "type"), (1, 4, "ID", "length"), (2, 0, "", "header"), (3, 0, "", "header")]
+    assert [tuple(r) for r in feed_loads.due_file_actions(hist).collect()] == [("a.txt", "archived", "/old/a.txt")]
+    assert sorted((r.load_id, r.rows_read, r.rows_rejected) for r in hist.completed_loads().collect()) == [(1, 5, 3), (2, 1, 1), (3, 0, 0)]
+
+
+def test_file_without_header_row(spark):
+    """Made-up records: short ones end in nulls, a longer one rejects its file."""
+    schema = ("dataset_id int, source_type string, path string, skip_rows int, delimiter string, first_row_header boolean, archive_file boolean, archive_file_path string, "
+              "delete_file boolean, vendor_name string, process_name string, primary_key array<struct<column_name:string,data_type:string,length:int>>")
+    datasets = spark.createDataFrame([(1, "csv", "/in", 1, ",", False, None, None, None, "v", "p", None)], schema)
+    files = spark.createDataFrame([(1, "/in", "a.txt", "title\n1,2\n3\n1,2\n"), (2, "/in", "b.txt", "title\n1,2\n4,5,6\n"), (3, "/in", "c.txt", "title\n7")],
+                                  "file_id long, folder string, file_name string, body string")
+    books = spark.createDataFrame([], "file_id bigint, sheet_pos int, sheet_name string, row_no int, cells array<string>")
+    hist = run_feed_load(Warehouse(spark, fresh_dir(spark, "bare-test")), datasets, files, books, spark.createDataFrame([], "data_source_id int, data_source_name string"), 1)
+    assert sorted((r.load_id, r["0"], r["1"]) for r in hist.read().collect()) == [(1, "1", "2"), (1, "3", None), (3, "7", None)]
