@@ -27,7 +27,7 @@ from keeltrail.session import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 2_000_000
-KEPT_PIECES = 300_000
+KEPT_PIECES = 200_000
 LONG_PIECE = 100
 
 MERGES = """
@@ -148,6 +148,17 @@ class _Encoder:
         return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in split]
 
 
+_ENCODERS: dict[int, _Encoder] = {}  # kept between the tasks of one Python worker
+
+
+def _encoder(ranks: dict[bytes, int]) -> _Encoder:
+    key = hash(frozenset(ranks.items()))
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = _Encoder(ranks)
+    return _ENCODERS[key]
+
+
 def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*(f for f in schema if f.name != name), T.StructField(name, kind)])
 
@@ -156,7 +167,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of column ``text``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(ranks)
+        encoder = _encoder(ranks)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for a, b in _slices(texts):

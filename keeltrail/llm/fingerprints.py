@@ -12,15 +12,16 @@ Null counts as empty text; an empty text has the zero fingerprint.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from keeltrail.session import read_table
 
 DENSE, SKETCH = 32, 512
-RANGE_ROWS, FEWEST, MOST = 20_000, 64, 2000  # ranges of ids that are ordered apart
+RANGE_ROWS, FEWEST = 20_000, 64  # ranges of ids that are ordered apart
 SLICE_CHARS = 500_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BASE, UNBASE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 2**64)
@@ -92,37 +93,56 @@ def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(vector(x), vector(y)) for x, y in zip(a, b)], dtype=float)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: that of the next row by ``doc_id`` (after
-    the last: the first). Rows are ordered inside ranges of ids, whose number grows with
-    the table; the first text of each range closes the gap to the range before it."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = min(max(docs.count() // RANGE_ROWS, FEWEST), MOST)
+def _range_of(place: Column, cuts: list[int]) -> Column:
+    """The number of ``cuts`` (sorted) at or below ``place``: found in groups of cuts first,
+    so that each row looks at about twice the root of their number."""
+    size = math.isqrt(len(cuts)) + 1
+    groups = [cuts[i:i + size] for i in range(0, len(cuts), size)]
+    if not groups:
+        return F.lit(0)
+    array = lambda xs: F.array(*[F.lit(int(x)) for x in xs])
+    group = F.size(F.filter(array([g[0] for g in groups]), lambda c: place >= c))
+    inside = F.filter(F.get(F.array(*[array(g) for g in groups]), group - 1), lambda c: place >= c)
+    return F.when(group == 0, 0).otherwise((group - 1) * size + F.size(inside))
+
+
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt out by ``doc_id`` to ranges (``part``), whose number grows with the
+    table. The first row of each range also goes, marked as a ``copy``, to the range before
+    it (that of the first range to the last), so that every row finds its next one there.
+    A null text becomes empty."""
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    ranges = max(docs.count() // RANGE_ROWS, FEWEST)
     cuts = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     place = F.coalesce("doc_id", F.lit(-2**63))
-    inner = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<long>")
-    docs = docs.withColumn("part", F.size(F.filter(inner, lambda c: place >= c)))
-    least = docs.groupBy("part").agg(F.min(place).alias("least"))
-    heads = docs.join(F.broadcast(least.withColumnRenamed("part", "p")), place == F.col("least")).groupBy("part").agg(F.min("text").alias("head"))
+    docs = docs.withColumn("part", _range_of(place, cuts)).withColumn("copy", F.lit(False))
     order = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("after"))
-    inside = docs.withColumn("next_text", F.lead("text").over(Window.partitionBy("part").orderBy("doc_id", "text")))
-    return inside.join(F.broadcast(heads), "part").select("doc_id", "text", F.coalesce("next_text", "after").alias("next_text"))
+    firsts = docs.groupBy("part").agg(F.min(place).alias("least"))  # a row per range
+    firsts = firsts.select("least", F.coalesce(F.lag("part").over(order), F.max("part").over(Window.partitionBy())).alias("before"))
+    heads = docs.join(F.broadcast(firsts), place == F.col("least")).withColumn("part", F.col("before")).withColumn("copy", F.lit(True))
+    return docs.unionByName(heads.select(docs.columns))
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``in_ranges`` with ``next``, the ``columns`` of the next row by ``doc_id``
+    (after the last: of the first)."""
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy("part").orderBy("copy", "doc_id", "text"))
+    return rows.withColumn("next", following).where(~F.col("copy")).drop("part", "copy")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint, beside that of the text with its last quarter
     overwritten from the next document, and its likeness to both."""
-    pairs = with_next_text(read_table(spark, root, "documents"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    rows = with_next(in_ranges(docs).withColumn("fingerprint", fingerprint_text("text")), ["text", "fingerprint"])
     cut = "floor(length(text) / 4)"
-    edited = F.expr(f"concat(left(text, cast(length(text) - {cut} as int)), left(next_text, cast({cut} as int)))")
-    prints = pairs.withColumn("edited", edited).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text("text").alias("fingerprint"), fingerprint_text("edited").alias("edited_fingerprint"),
-        fingerprint_text("next_text").alias("next"),
+    edited = F.expr(f"concat(left(text, cast(length(text) - {cut} as int)), left(next.text, cast({cut} as int)))")
+    prints = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("following"))
+    prints = prints.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", fingerprint_text("edited").alias("edited_fingerprint"), "following"
     )
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprint_likeness("fingerprint", "next").alias("near_next"),
+        fingerprint_likeness("fingerprint", "following").alias("near_next"),
     )

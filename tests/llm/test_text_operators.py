@@ -70,7 +70,7 @@ def test_fingerprints_ignore_order_and_take_edits():
 
 
 def test_next_text_wraps_around(spark):
-    got = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs(spark, [str(i) for i in range(200)] + [None])).collect()}
+    got = {r.doc_id: r.next.text for r in fingerprints.with_next(fingerprints.in_ranges(docs(spark, [str(i) for i in range(200)] + [None])), ["text"]).collect()}
     assert got == {i: str(i + 1) for i in range(199)} | {199: "", 200: "0"}
 
 
