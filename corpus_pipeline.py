@@ -6,9 +6,11 @@ Each stage gets the previous stage's written result, so a stopped run costs one
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from keeltrail.llm.byte_bpe import token_digests
+from keeltrail.llm.byte_bpe import encode, read_ranks
 from keeltrail.llm.decontaminate import drop_contaminated
 from keeltrail.llm.near_duplicates import drop_near_duplicates
 from keeltrail.llm.toxicity import score_toxicity, train_toxicity
@@ -29,7 +31,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return token_digests(docs)
+    """The documents with ``token_ids``, by the rank file in the folder ``TOKENIZER_DIR``."""
+    return encode(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 
 STAGES = [
