@@ -109,9 +109,17 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+#: Ids of pieces by vocabulary, kept between the tasks of one Python worker.
+_KNOWN: dict[int, dict[str, np.ndarray]] = {}
+
+
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split, self.known = ranks, regex.compile(PATTERN), {}
+        self.ranks, self.split = ranks, regex.compile(PATTERN)
+        key = hash(frozenset(ranks.items()))
+        if key not in _KNOWN:
+            _KNOWN.clear()
+        self.known = _KNOWN.setdefault(key, {})
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         self.con = _connect(ranks)
         self.con.execute(MERGES)
@@ -142,23 +150,12 @@ class _Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.split.findall(text) for text in texts]
         if len(self.known) > KEPT_PIECES:
-            self.known = {}
+            self.known.clear()
         self.learn(list({p for pieces in split for p in pieces} - self.known.keys()))
         none = np.zeros(0, np.int32)
         return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in split]
 
 
-_ENCODERS: dict[int, _Encoder] = {}  # kept between the tasks of one Python worker
-
-
-def _encoder(ranks: dict[bytes, int]) -> _Encoder:
-    key = hash(frozenset(ranks.items()))
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = _Encoder(ranks)
-    return _ENCODERS[key]
-
-
 def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*(f for f in schema if f.name != name), T.StructField(name, kind)])
 
@@ -167,7 +164,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of column ``text``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks)
+        encoder = _Encoder(ranks)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for a, b in _slices(texts):

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from keeltrail.session import read_table
 
@@ -75,22 +76,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.clip(2 * (x @ y) / max(x @ x + y @ y, 1), 0, 1))
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint_text(texts: pd.Series) -> pd.Series:
-    out, part, size = [], [], 0
+def _in_slices(texts: list[str]) -> np.ndarray:
+    """``fingerprints`` of any number of texts, about ``SLICE_CHARS`` characters at once."""
+    out, part, size = [np.zeros((0, DENSE + SKETCH), np.uint16)], [], 0
     for text in texts:
-        if part and size + len(text or "") > SLICE_CHARS:
-            out += [x.tobytes().hex() for x in fingerprints(part)]
+        if part and size + len(text) > SLICE_CHARS:
+            out.append(fingerprints(part))
             part, size = [], 0
         part.append(text)
-        size += len(text or "")
-    return pd.Series(out + [x.tobytes().hex() for x in fingerprints(part)], dtype=object)
-
-
-@F.pandas_udf(T.DoubleType())
-def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    vector = lambda x: np.frombuffer(bytes.fromhex(x), np.uint16)
-    return pd.Series([likeness(vector(x), vector(y)) for x, y in zip(a, b)], dtype=float)
+        size += len(text)
+    return np.concatenate([*out, fingerprints(part)])
 
 
 def _range_of(place: Column, cuts: list[int]) -> Column:
@@ -123,26 +118,43 @@ def in_ranges(docs: DataFrame) -> DataFrame:
     return docs.unionByName(heads.select(docs.columns))
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``in_ranges`` with ``next``, the ``columns`` of the next row by ``doc_id``
-    (after the last: of the first)."""
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy("part").orderBy("copy", "doc_id", "text"))
-    return rows.withColumn("next", following).where(~F.col("copy")).drop("part", "copy")
+COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double")
+
+
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Per document: its fingerprint, that of its text with the last quarter overwritten
+    from the start of the next document (by ``doc_id``), and its likeness to that text and
+    to the next document.
+
+    Texts are shuffled once and then pass through each task in order, so a text and its
+    next one are never copied into one row."""
+    hexed = lambda x: x.tobytes().hex()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # the row, and its fingerprint, whose next one opens the next batch
+        for batch in batches:
+            prints = _in_slices(batch["text"].tolist())
+            if last is not None:
+                batch, prints = pd.concat([last[0], batch]), np.concatenate([last[1], prints])
+            last = batch.iloc[-1:], prints[-1:]
+            texts, copies = batch["text"].tolist(), batch["copy"].tolist()
+            rows = [i for i in range(len(texts) - 1) if not copies[i]]
+            edited = [texts[i][:len(texts[i]) - len(texts[i]) // 4] + texts[i + 1][:len(texts[i]) // 4] for i in rows]
+            after = _in_slices(edited)
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].iloc[rows].astype("Int64"), "n_chars": [len(texts[i]) for i in rows],
+                "edited_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in edited],
+                "fingerprint": [hexed(prints[i]) for i in rows], "edited_fingerprint": [hexed(x) for x in after],
+                "near_edited": [likeness(prints[i], x) for i, x in zip(rows, after)],
+                "near_next": [likeness(prints[i], prints[i + 1]) for i in rows],
+            })
+
+    # The last row of every range is a copy, so a row is always followed by its next one.
+    rows = in_ranges(docs.select("doc_id", "text")).repartition("part").sortWithinPartitions("part", "copy", "doc_id", "text")
+    return rows.select("doc_id", "text", "copy").mapInPandas(run, COMPARED)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's fingerprint, beside that of the text with its last quarter
-    overwritten from the next document, and its likeness to both."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    rows = with_next(in_ranges(docs).withColumn("fingerprint", fingerprint_text("text")), ["text", "fingerprint"])
-    cut = "floor(length(text) / 4)"
-    edited = F.expr(f"concat(left(text, cast(length(text) - {cut} as int)), left(next.text, cast({cut} as int)))")
-    prints = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("following"))
-    prints = prints.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", fingerprint_text("edited").alias("edited_fingerprint"), "following"
-    )
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprint_likeness("fingerprint", "following").alias("near_next"),
-    )
+    """Every document's fingerprint and likeness to an edited text and to the next document."""
+    return compare_with_next(read_table(spark, root, "documents"))

@@ -69,9 +69,19 @@ def test_fingerprints_ignore_order_and_take_edits():
     assert np.array_equal(fingerprints.fingerprint(None), fingerprints.fingerprint(""))
 
 
-def test_next_text_wraps_around(spark):
-    got = {r.doc_id: r.next.text for r in fingerprints.with_next(fingerprints.in_ranges(docs(spark, [str(i) for i in range(200)] + [None])), ["text"]).collect()}
-    assert got == {i: str(i + 1) for i in range(199)} | {199: "", 200: "0"}
+def test_each_document_is_compared_with_its_next_one(spark):
+    texts = [" ".join(prose(i, 40)) for i in range(200)] + [None, "ñandú 𝔘 x y", ""]
+    full = [t or "" for t in texts]
+    rows = {r.doc_id: r for r in fingerprints.compare_with_next(docs(spark, texts)).collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    for i, text in enumerate(full):
+        following, cut = full[(i + 1) % len(full)], len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        assert rows[i].n_chars == len(text) and rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        for got, want in ((rows[i].fingerprint, text), (rows[i].edited_fingerprint, edited)):
+            assert got == fingerprints.fingerprint(want).tobytes().hex()
+        assert rows[i].near_next == fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(following))
+    assert fingerprints.compare_with_next(docs(spark, texts).limit(0)).count() == 0
 
 
 def test_components_match_all_pairs(spark):
