@@ -109,17 +109,9 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-#: Ids of pieces by vocabulary, kept between the tasks of one Python worker.
-_KNOWN: dict[int, dict[str, np.ndarray]] = {}
-
-
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split = ranks, regex.compile(PATTERN)
-        key = hash(frozenset(ranks.items()))
-        if key not in _KNOWN:
-            _KNOWN.clear()
-        self.known = _KNOWN.setdefault(key, {})
+        self.ranks, self.split, self.known = ranks, regex.compile(PATTERN), {}
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         self.con = _connect(ranks)
         self.con.execute(MERGES)
@@ -169,6 +161,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = batch["text"].fillna("").tolist()
             for a, b in _slices(texts):
                 yield batch.iloc[a:b].assign(token_ids=encoder.encode(texts[a:b]))
+        encoder.con.close()  # Python workers live on and would keep the memory
 
     docs = docs.drop("token_ids")
     return docs.mapInPandas(run, _with(docs.schema, "token_ids", T.ArrayType(T.IntegerType())))
@@ -187,6 +180,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 con.register("ids", pa.table({"text": np.repeat(np.arange(b - a), sizes), "pos": np.arange(len(flat)), "t": flat}))
                 found = dict(con.execute(DECODE).fetchall())
                 yield batch.iloc[a:b].assign(decoded=[bytes.fromhex(found.get(i, "")) for i in range(b - a)])
+        con.close()
 
     docs = docs.drop("decoded")
     return docs.mapInPandas(run, _with(docs.schema, "decoded", T.BinaryType()))
