@@ -171,6 +171,17 @@ def changes_between(
     )
 
 
+def with_next_load(versions: DataFrame, order: Sequence[str] = (), key: str = "record_uid", batch: str = "load_id") -> DataFrame:
+    """Add ``next_<batch>``: the batch that brought the record's next version, null for its last.
+
+    Only one row per record and batch is put in order, however many versions a batch holds."""
+    pos = F.struct(*_cols([*order, "record_hash"]))
+    steps = versions.groupBy(key, batch).agg(F.max(pos).alias("_last"))
+    steps = steps.withColumn("_next", F.lead(batch).over(Window.partitionBy(key).orderBy(batch)))
+    following = F.when(pos < F.col("_last"), F.col(batch)).otherwise(F.col("_next"))
+    return versions.join(steps, [key, batch]).withColumn(f"next_{batch}", following).drop("_last", "_next")
+
+
 def reversions(history: DataFrame, order: Sequence[str] = (), key: str = "record_uid", batch: str = "load_id") -> DataFrame:
     """Versions whose content equals an earlier version of the same record.
 

@@ -8,7 +8,8 @@ Layout under a warehouse root (one folder per table, named as the dataset's
   ``<name>__loads`` table listing completed loads. Readers see completed
   loads only and derive ``is_current``; a retried load overwrites its own
   folder (dynamic partition overwrite), so a stopped load never shows
-  half-written and never doubles;
+  half-written and never doubles. Corrections and purges write a range of
+  loads anew into a folder of its own, listed in ``<name>__rewrites``;
 * the **change log** is append-only events (open, complete) folded on read;
 * the **registry** is rewritten from a checkpointed upsert.
 
@@ -19,8 +20,10 @@ driver only handles names, ids and versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +59,14 @@ LOADS_SCHEMA = T.StructType([
 ])
 
 
+REWRITES_SCHEMA = T.StructType([
+    T.StructField("rewrite_id", T.LongType()),
+    T.StructField("first_load", T.LongType()),
+    T.StructField("last_load", T.LongType()),
+    T.StructField("folder", T.StringType()),
+])
+
+
 class Warehouse:
     """Parquet tables under one root folder."""
 
@@ -127,6 +138,16 @@ class HistoryTable:
         self.wh.create(self.loads_name, LOADS_SCHEMA)
         return made
 
+    @property
+    def rewrites_name(self) -> str:
+        return f"{self.name}__rewrites"
+
+    def widened(self, source_schema: T.StructType) -> HistoryTable:
+        """This table with the columns of ``source_schema`` that it lacks; rows already stored have null there."""
+        known = self.schema.fieldNames()
+        own = [f for f in self.schema.fields[len(HISTORY_SYSTEM_FIELDS):] if f.name != "load_id"]
+        return HistoryTable(self.wh, self.name, T.StructType([*own, *(f for f in source_schema if f.name not in known)]), self.order)
+
     def completed_loads(self) -> DataFrame:
         return self.wh.read(self.loads_name, LOADS_SCHEMA)
 
@@ -177,14 +198,39 @@ class HistoryTable:
         fields = [F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LOADS_SCHEMA.fields]
         self.wh.append(self.loads_name, known.select(*fields))
 
+    def mark_again(self, loads: DataFrame, completed_at: dt.datetime | None = None) -> None:
+        """List completed loads once more, after their content was corrected."""
+        self._mark(loads, completed_at)
+
     def mark_complete(self, load_id: int, completed_at: dt.datetime | None = None, rows_read: int | None = None) -> None:
         self._mark(self.wh.spark.createDataFrame([(int(load_id), rows_read)], "load_id long, rows_read long"), completed_at)
 
+    def rewrite(self, versions: DataFrame, first_load: int, last_load: int) -> None:
+        """Replace all stored versions of the completed loads ``first_load`` to ``last_load``.
+
+        The new rows go to a folder of their own, in few files. Readers see the old rows
+        until that folder is listed and only the new ones afterwards, so a rewrite that is
+        stopped changes nothing. The replaced files are left in place."""
+        folder = f"{self.name}__rewrite_{uuid.uuid4().hex}"
+        versions.select(*self.schema.fieldNames()).hint("rebalance").write.parquet(self.wh.path(folder))
+        row = (len(self._rewrites()) + 1, int(first_load), int(last_load), folder)
+        self.wh.append(self.rewrites_name, self.wh.spark.createDataFrame([row], REWRITES_SCHEMA).coalesce(1))
+
+    def _rewrites(self) -> list[Row]:
+        """Rewritten ranges of loads, oldest first: one small row for each correction or purge."""
+        if not self.wh.exists(self.rewrites_name):
+            return []
+        return self.wh.read(self.rewrites_name, REWRITES_SCHEMA).orderBy("rewrite_id").collect()
+
     def versions(self) -> DataFrame:
         """Stored versions of completed loads (partially written loads are invisible)."""
         data = self.wh.read(self.name, self.schema)
         done = self.completed_loads().select("load_id").distinct()
-        return data.join(done, "load_id", "left_semi")
+        parts = [data.join(done, "load_id", "left_semi")]
+        for r in self._rewrites():
+            elsewhere = ~F.col("load_id").between(r.first_load, r.last_load)
+            parts = [p.where(elsewhere) for p in parts] + [self.wh.read(r.folder, self.schema)]
+        return reduce(DataFrame.unionByName, parts)
 
     def read(self) -> DataFrame:
         """Completed versions with the derived ``is_current`` flag."""

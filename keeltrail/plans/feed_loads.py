@@ -201,23 +201,32 @@ def load_files(hist: HistoryTable, cfg: FeedConfig, listed: DataFrame, book_rows
     conforming = FD.conformance(listed, book_rows, records, columns).checkpoint()
     rows = FD.judged_rows(listed, book_rows, conforming, records).checkpoint()
     loads = listed.select("file_id", "load_id")
-    FD.rejects(listed, conforming, rows).join(loads, "file_id").select(*REJECTS_SCHEMA.fieldNames()).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("load_id").parquet(wh.path(cfg.rejects_name))
+    write_rejects(wh, cfg, FD.rejects(listed, conforming, rows).join(loads, "file_id"))
 
     good = accepted_rows(rows, loads, columns)
     last = good.agg(F.max("load_id")).first()[0]
     wh.overwrite(cfg.stg_name, good.where(F.col("load_id") == F.lit(last)).select("source_file_name", *columns))
 
     versions = feed_history(good, cfg, columns, source_systems, None if hist.completed_loads().isEmpty() else hist.versions())
+    hist.write_loads(versions.drop("is_current"), completed_at, load_marks(listed, conforming, rows))
+
+
+def write_rejects(wh: Warehouse, cfg: FeedConfig, rejected: DataFrame) -> None:
+    """Put what loads rejected into the quarantine table, each load in its own folder."""
+    rejected.select(*REJECTS_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "load_id"
+    ).parquet(wh.path(cfg.rejects_name))
+
+
+def load_marks(listed: DataFrame, conforming: DataFrame, rows: DataFrame) -> DataFrame:
+    """Entries of the completed-loads list for ``listed`` files: what is due for each, and its row counts."""
     counts = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("conforms") | (F.size("problems") > 0)).alias("rows_rejected")
     )
-    marks = retirement(listed, conforming).join(loads, "file_id").join(counts, "file_id", "left").select(
+    return retirement(listed, conforming).join(listed.select("file_id", "load_id"), "file_id").join(counts, "file_id", "left").select(
         "load_id", F.col("file_name").alias("source_file_name"), F.col("action").alias("file_action"), "target_path",
         F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
     )
-    hist.write_loads(versions.drop("is_current"), completed_at, marks)
 
 
 def due_file_actions(hist: HistoryTable) -> DataFrame:
@@ -226,8 +235,39 @@ def due_file_actions(hist: HistoryTable) -> DataFrame:
 
 
 def quarantine(hist: HistoryTable, cfg: FeedConfig) -> DataFrame:
-    """What the feed's committed loads rejected."""
-    return hist.wh.read(cfg.rejects_name, REJECTS_SCHEMA).join(hist.completed_loads().select("load_id"), "load_id", "left_semi")
+    """What the feed's committed loads rejected; a file loaded with a repaired header is no longer listed as such."""
+    loads = hist.completed_loads().groupBy("load_id").agg((F.count(F.lit(1)) > 1).alias("_repaired"))
+    rejected = hist.wh.read(cfg.rejects_name, REJECTS_SCHEMA).join(loads, "load_id")
+    return rejected.where(~F.col("_repaired") | (F.col("reason") != "header")).drop("_repaired")
+
+
+def reload_repaired(hist: HistoryTable, cfg: FeedConfig, listed: DataFrame, book_rows: DataFrame, columns: list[str],
+                    source_systems: DataFrame, completed_at: dt.datetime = COMPLETED) -> None:
+    """Load files that were quarantined for their header, once it can be repaired, in their own place.
+
+    A repaired file keeps its load number. The rows of all later files (``listed`` holds
+    the feed's files) are judged again after it, so a value from a later file stays current.
+    Readers see the whole correction at once. Only then is the file due for archiving or
+    deletion; files that cannot be repaired stay where they are. Doing it again changes nothing."""
+    loads = hist.completed_loads().groupBy(F.col("source_file_name").alias("file_name")).agg(
+        F.min("load_id").alias("load_id"), (F.count(F.lit(1)) > 1).alias("reloaded")
+    )
+    listed = listed.drop("load_id").join(loads, "file_name").checkpoint()
+    records = parse_feed(listed)
+    repaired = FD.repaired_names(listed, book_rows, records, columns).checkpoint()
+    due = listed.where(~F.col("reloaded")).join(repaired, "file_id", "left_semi")
+    first = due.agg(F.min("load_id")).first()[0]
+    if first is None:
+        return
+    conforming = FD.conformance(listed, book_rows, records, columns).join(repaired.select("file_id", F.lit(True).alias("_fits")), "file_id", "left")
+    conforming = conforming.withColumn("conforms", F.col("conforms") | F.col("_fits").isNotNull()).drop("_fits").checkpoint()
+    rows = FD.judged_rows(listed.where(F.col("load_id") >= first), book_rows, conforming, records, repaired).checkpoint()
+    versions = feed_history(accepted_rows(rows, listed, columns), cfg, columns, source_systems, hist.versions().where(F.col("load_id") < first))
+    mended = rows.join(due.select("file_id"), "file_id", "left_semi")
+    write_rejects(hist.wh, cfg, FD.rejects(due, conforming, mended).join(due.select("file_id", "load_id"), "file_id"))
+    marks = load_marks(due, conforming, mended).checkpoint()
+    hist.rewrite(versions, first, hist.next_load_id() - 1)
+    hist.mark_again(marks, completed_at)
 
 
 def run_feed_load(wh: Warehouse, datasets: DataFrame, files: DataFrame, book_rows: DataFrame, source_systems: DataFrame,
@@ -268,6 +308,18 @@ def feed_output(hist: HistoryTable) -> DataFrame:
     return hist.read().select(*H.SYSTEM_COLUMNS, *cols)
 
 
+def quarantined_files_reload(spark: SparkSession, root: str, dataset_id: int = 5) -> DataFrame:
+    """The provider roster's history after its quarantined files were repaired and loaded late."""
+    wh = Warehouse(spark, fresh_dir(spark, "feed-repair"))
+    ds, files = read_table(spark, root, "job_datasets"), read_table(spark, root, "feed_files")
+    books, systems = read_table(spark, root, "book_rows"), read_table(spark, root, "source_systems")
+    hist = run_feed_load(wh, ds, files, books, systems, dataset_id)
+    cfg = feed_config(ds, dataset_id)
+    columns = [c for c in wh.read(cfg.stg_name).columns if c != "source_file_name"]
+    reload_repaired(hist, cfg, FL.list_files(ds, files).where(F.col("dataset_id") == dataset_id), books, columns, systems)
+    return feed_output(hist)
+
+
 def roster_current_view(spark: SparkSession, root: str) -> DataFrame:
     """The live version of every provider of the roster feed."""
     hist = provider_roster_feed_load(spark, root)

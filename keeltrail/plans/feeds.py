@@ -264,11 +264,29 @@ def key_problems(primary_key: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<struct<column_name:string,reason:string,raw_value:string>>"))
 
 
-def judged_rows(listed: DataFrame, book_rows: DataFrame, conforming: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def repaired_names(listed: DataFrame, book_rows: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
+    """Column names of files whose header does not fit ``columns``, repaired where possible.
+
+    A file's extra names, from left to right, become the missing ones in the order of
+    ``columns``. Files with more of the one than of the other are left out."""
+    heads = FL.file_headers(listed, book_rows, records).select("file_id", FL.normalize_header(F.col("header")).alias("names"))
+    table = F.array(*[F.lit(c) for c in columns])
+    heads = heads.withColumn("missing", F.array_except(table, "names")).withColumn("extra", F.array_except("names", table))
+    place = lambda name: (F.array_position("extra", name) - 1).cast("int")
+    names = F.transform("names", lambda n: F.coalesce(F.get("missing", place(n)), n))
+    return heads.where((F.size("extra") > 0) & (F.size("extra") == F.size("missing"))).select("file_id", names.alias("repaired"))
+
+
+def judged_rows(listed: DataFrame, book_rows: DataFrame, conforming: DataFrame, records: DataFrame | None = None,
+                repaired: DataFrame | None = None) -> DataFrame:
     """Data rows of every listed file with ``conforms`` (the file's header fits its table)
-    and ``problems`` (of the row's declared key): one pass tells loaded from rejected rows."""
+    and ``problems`` (of the row's declared key): one pass tells loaded from rejected rows.
+
+    Files in ``repaired`` (see ``repaired_names``) are read under their repaired names."""
     files = listed.select("file_id", F.col("file_name").alias("source_file_name"), "primary_key").join(conforming.select("file_id", "conforms"), "file_id")
     rows = FL.file_rows(listed, book_rows, records).join(files, "file_id")
+    if repaired is not None:
+        rows = rows.join(repaired, "file_id", "left").withColumn("names", F.coalesce("repaired", "names")).drop("repaired")
     return rows.withColumn("problems", key_problems(F.col("primary_key"))).drop("primary_key")
 
 
