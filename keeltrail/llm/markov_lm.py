@@ -5,14 +5,15 @@ P(text) = P(class sequence) x product of P(word | class). Classes follow from a
 last letters, so unseen words have one too. Baum-Welch counts are summed across
 partitions in every round; the scaled forward recursion gives the exact likelihood.
 
-Words and classes are coded once, in chunks of documents with a vocabulary each. Exact
-counts reach a chunk through a join on its vocabulary, never by a broadcast.
+Texts are coded where they lie, in chunks with a vocabulary each; no text is shuffled.
+Exact counts reach a chunk through a join on its vocabulary, never by a broadcast.
 
 A null or empty text is the end token alone. Repeated rows are scored each.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -29,18 +30,50 @@ PIECE = 256  # training sequences are cut into pieces of this length
 END = b"\n"  # no word holds white space
 
 
-def _code(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per document (word numbers, classes), and one with the chunk's vocabulary."""
-    numbers: dict[bytes, int] = {}
-    coded = [np.array([numbers.setdefault(w, len(numbers)) for w in [*(t or "").encode().lower().split(), END]], np.int32) for t in rows["text"]]
-    names = list(numbers)
-    classes = np.array([zlib.crc32(w[-4:]) % (CLASSES - 1) if w != END else CLASSES - 1 for w in names], np.uint16)
-    train = [c for c, t in zip(coded, rows["train"]) if t]
-    counts = np.bincount(np.concatenate(train), minlength=len(names)) if train else np.zeros(len(names), np.int64)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64).view(np.int64)
-    docs = pd.DataFrame({"chunk": rows["chunk"], "doc_id": rows["doc_id"], "train": rows["train"], "words": [c.tobytes() for c in coded], "classes": [classes[c].tobytes() for c in coded]})
-    vocabulary = {"chunk": rows["chunk"].iloc[0], "hashes": hashes, "of": classes.astype(int), "counts": counts}
-    return pd.concat([docs.assign(hashes=None, of=None, counts=None), pd.DataFrame([vocabulary])], ignore_index=True)[["chunk", "doc_id", "train", "words", "classes", "hashes", "of", "counts"]].astype({"doc_id": "Int64", "train": "boolean"})
+CODED = "chunk string, doc_ids array<long>, train array<boolean>, sizes array<long>, words binary, hashes array<long>, of array<int>, counts array<long>"
+
+
+class _Chunk:
+    """Documents coded as word numbers, and the vocabulary that these refer to."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.docs: list[tuple[int | None, bool, np.ndarray]] = []
+        self.chars = 0
+
+    def add(self, doc_id: int | None, text: str | None, train: bool) -> None:
+        numbers = self.numbers
+        words = [*(text or "").encode().lower().split(), END]
+        self.docs.append((doc_id, train, np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32)))
+        self.chars += len(text or "")
+
+    def row(self) -> pd.DataFrame:
+        names = list(self.numbers)
+        ids, train, coded = zip(*self.docs)
+        learnt = [c for c, t in zip(coded, train) if t]
+        return pd.DataFrame([{
+            "chunk": uuid.uuid4().hex, "doc_ids": ids, "train": train, "sizes": [len(c) for c in coded], "words": np.concatenate(coded).tobytes(),
+            "hashes": np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64).view(np.int64),
+            "of": np.array([zlib.crc32(w[-4:]) % (CLASSES - 1) if w != END else CLASSES - 1 for w in names], np.int32),
+            "counts": np.bincount(np.concatenate(learnt), minlength=len(names)) if learnt else np.zeros(len(names), np.int64),
+        }])
+
+
+def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    chunk = _Chunk()
+    for batch in batches:
+        for doc_id, text, train in zip(batch["doc_id"].astype(object), batch["text"], batch["train"]):
+            chunk.add(None if pd.isna(doc_id) else int(doc_id), text, bool(train))
+            if chunk.chars >= CHUNK_CHARS:
+                yield chunk.row()
+                chunk = _Chunk()
+    if chunk.docs:
+        yield chunk.row()
+
+
+def _texts(row: pd.Series) -> list[np.ndarray]:
+    """The word numbers of each document of a chunk."""
+    return np.split(np.frombuffer(row["words"], np.int32), np.cumsum(row["sizes"])[:-1])
 
 
 def _batched(sequences: list[np.ndarray], cells: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,24 +106,25 @@ def log_likelihoods(sequences: list[np.ndarray], start: np.ndarray, move: np.nda
 def expected_counts(sequences: list[np.ndarray], start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.ndarray:
     """Baum-Welch counts of starts, moves and emissions, as one flat vector."""
     starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
+    start, move, emit = (m.astype(np.float32) for m in (start, move, emit))  # the steps are scaled, the sums are doubles
     for _, x, size in _batched(sequences, 200_000):
         live = np.arange(len(x))[:, None] < size
-        e = np.where(live[:, :, None], emit[x], 1.0)
-        a, scale = np.empty_like(e), np.ones(x.shape)
+        e = np.where(live[:, :, None], emit[x], np.float32(1))
+        a, scale = np.empty_like(e), np.ones(x.shape, np.float32)
         for t in range(len(x)):
             a[t] = (start if t == 0 else a[t - 1] @ move) * e[t]
             scale[t] = a[t].sum(axis=1)
             a[t] /= scale[t][:, None]
-        b = np.ones(e.shape[1:])
+        b = np.ones(e.shape[1:], np.float32)
         for t in range(len(x) - 1, -1, -1):
             both = a[t] * b * live[t][:, None]
-            both /= np.maximum(both.sum(axis=1, keepdims=True), 1e-300)
+            both /= np.maximum(both.sum(axis=1, keepdims=True), np.float32(1e-30))
             a_before = a[t - 1] if t else None
             a[t] = both
             b = b * e[t] / scale[t][:, None]
             if t:
                 moves += move * (a_before.T @ (b * live[t][:, None]))
-            b = np.where(live[t][:, None], b @ move.T, 1.0)
+            b = np.where(live[t][:, None], b @ move.T, np.float32(1))
         starts += a[0].sum(axis=0)
         for s in range(STATES):
             emits[:, s] += np.bincount(x.ravel(), a[:, :, s].ravel(), CLASSES)
@@ -113,11 +147,12 @@ def train_states(coded: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np
         def count(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
             total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
             for batch in batches:
-                whole = [np.frombuffer(c, np.uint16) for c in batch["classes"]]
-                total += expected_counts([c[i:i + PIECE] for c in whole for i in range(0, len(c), PIECE)], *model)
+                for _, row in batch.iterrows():
+                    whole = [row["of"][w] for w, t in zip(_texts(row), row["train"]) if t]
+                    total += expected_counts([c[i:i + PIECE] for c in whole for i in range(0, len(c), PIECE)], *model)
             yield pd.DataFrame({"cell": range(len(total)), "n": total})
 
-        sums = coded.where("train").select("classes").mapInPandas(count, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        sums = coded.select("train", "sizes", "words", "of").mapInPandas(count, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
         total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
         total[sums["cell"]] = sums["n"]
         model = _normal(total)
@@ -129,37 +164,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``n_known``, ``train_tokens``, ``base_score`` (smoothed word frequencies) and
     ``score`` (this model), both as log10 probabilities."""
     spark, place = docs.sparkSession, fresh_dir(docs.sparkSession, "markov-lm")
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // CHUNK_CHARS + 1))
-    schema = "chunk long, doc_id long, train boolean, words binary, classes binary, hashes array<long>, of array<int>, counts array<long>"
-    docs.select("doc_id", "text", "train", chunk.alias("chunk")).groupBy("chunk").applyInPandas(_code, schema).write.parquet(f"{place}/coded")
+    docs.select("doc_id", "text", "train").mapInPandas(_code, CODED).write.option("compression", "zstd").parquet(f"{place}/coded")
     coded = spark.read.parquet(f"{place}/coded")
-    texts = coded.where("words is not null")
-    entries = spark.read.parquet(f"{place}/coded").where("hashes is not null").select("chunk", F.posexplode(F.arrays_zip("hashes", "of", "counts")).alias("at", "e"))
+    entries = coded.select("chunk", F.posexplode(F.arrays_zip("hashes", "of", "counts")).alias("at", "e"))
     entries = entries.select("chunk", "at", F.col("e.hashes").alias("hash"), F.col("e.of").alias("of"), F.col("e.counts").alias("n"))
     entries.groupBy("hash").agg(F.min("of").alias("of"), F.sum("n").alias("c")).write.parquet(f"{place}/counts")
     counts = spark.read.parquet(f"{place}/counts")
     sums = counts.where("c > 0").groupBy("of").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toPandas()
     n, v = np.zeros(CLASSES), np.zeros(CLASSES)
     n[sums["of"]], v[sums["of"]] = sums["n"], sums["v"]
-    model = train_states(texts)
+    model = train_states(coded)
 
     def score(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values("at")
-        c, of = words["c"].to_numpy(float), words["of"].to_numpy(int)
+        row, c = rows.iloc[0], np.zeros(len(words))
+        c[words["at"]] = words["c"]
+        of, texts = row["of"], _texts(row)
         base = np.log10((c + 0.5) / (n.sum() + 0.5 * (v.sum() + 1)))
         inside = np.log10((c + 0.5) / (n[of] + 0.5 * (v[of] + 1)))
-        numbers = [np.frombuffer(w, np.int32) for w in rows["words"]]
-        paths = log_likelihoods([np.frombuffer(x, np.uint16) for x in rows["classes"]], *model) / np.log(10)
+        paths = log_likelihoods([of[w] for w in texts], *model) / np.log(10)
         return pd.DataFrame({
-            "doc_id": rows["doc_id"].to_numpy(), "train": rows["train"].to_numpy(), "n_tokens": [len(w) for w in numbers],
-            "n_known": [int((c[w] > 0).sum()) for w in numbers], "train_tokens": int(n.sum()),
-            "base_score": [base[w].sum() for w in numbers], "score": [inside[w].sum() + p for w, p in zip(numbers, paths)],
+            "doc_id": pd.Series(row["doc_ids"]).astype("Int64"),
+            "train": row["train"], "n_tokens": row["sizes"], "n_known": [int((c[w] > 0).sum()) for w in texts], "train_tokens": int(n.sum()),
+            "base_score": [base[w].sum() for w in texts], "score": [inside[w].sum() + p for w, p in zip(texts, paths)],
         })
 
-    known = entries.select("chunk", "at", "of", "hash").join(counts.select("hash", "c"), "hash").select("chunk", "at", "of", "c")
+    known = entries.select("chunk", "at", "hash").join(counts.select("hash", "c"), "hash").select("chunk", "at", "c")
     out = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.select("chunk", "doc_id", "train", "words", "classes").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(score, out)
+    # Read again, so that both sides of the grouping have columns of their own.
+    texts = spark.read.parquet(f"{place}/coded").select("chunk", "doc_ids", "train", "sizes", "words", "of")
+    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(score, out)
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
