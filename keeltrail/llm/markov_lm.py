@@ -19,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -33,42 +35,34 @@ END = b"\n"  # no word holds white space
 CODED = "chunk string, doc_ids array<long>, train array<boolean>, sizes array<long>, words binary, hashes array<long>, of array<int>, counts array<long>"
 
 
-class _Chunk:
-    """Documents coded as word numbers, and the vocabulary that these refer to."""
-
-    def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.docs: list[tuple[int | None, bool, np.ndarray]] = []
-        self.chars = 0
-
-    def add(self, doc_id: int | None, text: str | None, train: bool) -> None:
-        numbers = self.numbers
-        words = [*(text or "").encode().lower().split(), END]
-        self.docs.append((doc_id, train, np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32)))
-        self.chars += len(text or "")
-
-    def row(self) -> pd.DataFrame:
-        names = list(self.numbers)
-        ids, train, coded = zip(*self.docs)
-        learnt = [c for c, t in zip(coded, train) if t]
-        return pd.DataFrame([{
-            "chunk": uuid.uuid4().hex, "doc_ids": ids, "train": train, "sizes": [len(c) for c in coded], "words": np.concatenate(coded).tobytes(),
-            "hashes": np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64).view(np.int64),
-            "of": np.array([zlib.crc32(w[-4:]) % (CLASSES - 1) if w != END else CLASSES - 1 for w in names], np.int32),
-            "counts": np.bincount(np.concatenate(learnt), minlength=len(names)) if learnt else np.zeros(len(names), np.int64),
-        }])
+def _chunk(docs: list[tuple[int | None, str | None, bool]]) -> pd.DataFrame:
+    """One row: documents coded as word numbers, and the vocabulary that these refer to."""
+    ids, texts, train = zip(*docs)
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array([t or "" for t in texts], pa.large_string())))
+    words, of_text = split.flatten(), pc.list_parent_indices(split)
+    real = pc.greater(pc.binary_length(words), 0)  # white space at an edge leaves an empty word
+    coded, sizes = words.filter(real).dictionary_encode(), np.bincount(of_text.filter(real).to_numpy(), minlength=len(texts))
+    names = [*coded.dictionary.cast(pa.large_binary()).to_pylist(), END]
+    numbers = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(names) - 1).astype(np.int32)
+    return pd.DataFrame([{
+        "chunk": uuid.uuid4().hex, "doc_ids": ids, "train": train, "sizes": sizes + 1, "words": numbers.tobytes(),
+        "hashes": np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64).view(np.int64),
+        "of": np.array([*(zlib.crc32(w[-4:]) % (CLASSES - 1) for w in names[:-1]), CLASSES - 1], np.int32),
+        "counts": np.bincount(numbers[np.repeat(np.array(train, bool), sizes + 1)], minlength=len(names)),
+    }])
 
 
 def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    chunk = _Chunk()
+    docs, chars = [], 0
     for batch in batches:
         for doc_id, text, train in zip(batch["doc_id"].astype(object), batch["text"], batch["train"]):
-            chunk.add(None if pd.isna(doc_id) else int(doc_id), text, bool(train))
-            if chunk.chars >= CHUNK_CHARS:
-                yield chunk.row()
-                chunk = _Chunk()
-    if chunk.docs:
-        yield chunk.row()
+            docs.append((None if pd.isna(doc_id) else int(doc_id), text, bool(train)))
+            chars += len(text or "")
+            if chars >= CHUNK_CHARS:
+                yield _chunk(docs)
+                docs, chars = [], 0
+    if docs:
+        yield _chunk(docs)
 
 
 def _texts(row: pd.Series) -> list[np.ndarray]:

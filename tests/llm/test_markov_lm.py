@@ -12,7 +12,7 @@ from keeltrail.llm import markov_lm
 
 def test_counts_and_base_scores_equal_plain_python(spark, monkeypatch):
     monkeypatch.setattr(markov_lm, "CHUNK_CHARS", 40)
-    texts = ["The cat sat", "the dog sat down", None, "", "a cat\ta dog", "the cat sat", "Éa cat " * 40]  # made up for the test
+    texts = ["The cat sat", "the dog sat down", None, "", " a  cat\ta\x0bdog\n\n", "the cat sat", "Éa cat " * 40]  # made up for the test
     rows = [(i, t, i % 3 != 1) for i, t in enumerate(texts)] + [(0, texts[0], True), (None, "no id", True)]
     got = markov_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)).collect()
     lower = lambda t: [*(t or "").encode().lower().split(), b"\n"]
