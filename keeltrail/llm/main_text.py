@@ -24,7 +24,7 @@ from keeltrail.session import read_table
 
 PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<![^>]*>|([^<]+|<)", re.S | re.I)
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
-INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark picture q s samp small source span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 FRAME = [
     ("nav",), ("header",), ("footer",), ("aside",), ("form",), ("menu",), ("button",), *(("div", x) for x in (

@@ -195,3 +195,8 @@ def test_article_blocks_are_kept(spark):
         w = " ".join(prose(i, 9))
         assert got[i] == f"T {w}\nSome & text {w}\nmore {w}"
     assert got[60] == got[61] == got[62] == ""
+
+
+def test_images_do_not_break_a_paragraph():
+    page = "<p>one <img src=x> two <picture><source srcset=y><img src=y></picture>three</p><p>four</p>"
+    assert [t for _, t in main_text.blocks(page)] == ["one two three", "four"]
