@@ -9,6 +9,7 @@ import pytest
 import brute
 from conftest import assert_same
 from keeltrail.plans import feeds, feeds_sql
+from keeltrail.session import read_table
 from keeltrail.sources import files as FL
 
 NAMES = [n for n in dir(feeds_sql) if n.isupper() and not n.startswith("_") and hasattr(feeds, n.lower())]
@@ -73,3 +74,11 @@ def test_varchar_length_violations_delimited(spark, root):
                 if ds == 5 and name == "PROVIDER_ID" and v is not None and len(v) > 12}
     got = {(r.file_id, r.row_no, r.column_name) for r in feeds.varchar_length_violations(spark, root).where("dataset_id = 5").collect()}
     assert got == expected
+
+
+def test_sheet_rows_are_not_broadcast(spark, root):
+    """Joined with the listing, the rows of workbooks stay where they are."""
+    listed = feeds.listed_files(spark, root).checkpoint()
+    cells = FL.workbook_cells(listed, read_table(spark, root, "book_rows"))
+    plan = cells._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
