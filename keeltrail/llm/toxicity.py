@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -38,10 +37,10 @@ DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\W\d_].*[^\W\d_]|.*[\d@$!|+]|.*(.)\
 TRIM = ".,;:?!\"'()[]{}#%&*<>$|"
 EDGES = "".join(c for c in TRIM if c not in LOOKS_LIKE)
 BEGINNINGS = (4, 5, 6)
-SAMPLE_DOCS = 8000
 KEPT_WORDS = 150_000  # readings and scores remembered by a task
 PIECE, OVERLAP = 192, 64  # characters of a long run read at once, and shared with the next piece
 UNKNOWN, LETTER = -6.0, -3.0  # log weight of a word never seen, and of each of its letters
+RAREST = -15.0  # log share of the corpus below which a word counts as never seen
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -201,71 +200,62 @@ class ToxicityModel:
         return 1 - clean
 
 
-def choose_marks(held: list[list[str]], toxic: np.ndarray, others: tuple[int, int], tried: int) -> tuple[dict[str, float], float]:
+def choose_marks(held: DataFrame, docs: int, toxic: int, tried: int) -> tuple[dict[str, float], float]:
     """Marks with the chance that a text holding one is toxic, and the chance without.
 
-    ``held`` are the candidate marks of each document that has any, ``others`` the number
-    of the other documents and of the toxic ones among them. The next mark is the one with
-    the largest log-likelihood gain over the documents left, as long as chance alone would
-    not give as much among the ``tried`` marks."""
-    where = defaultdict(list)
-    for i, marks in enumerate(held):
-        for mark in marks:
-            where[mark].append(i)
-    names = sorted(where)
-    at = [np.array(where[m]) for m in names]
-    flat, sizes = np.concatenate([*at, np.zeros(0, int)]).astype(int), np.array([len(x) for x in at], int)
-    owner = np.repeat(np.arange(len(names)), sizes)
-    left, chosen, bar = np.ones(len(held), bool), {}, math.log(tried + 1) + 3
-    while names and toxic[left].any():
-        base = np.clip((toxic[left].sum() + others[1]) / (left.sum() + others[0]), 1e-6, 1 - 1e-6)
-        n = np.bincount(owner, left[flat], len(names))
-        k = np.bincount(owner, left[flat] & (toxic[flat] > 0), len(names))
-        p = np.clip(k / np.maximum(n, 1), 1e-9, 1 - 1e-9)
-        gain = np.where(p > 0.5, k * np.log(p / base) + (n - k) * np.log((1 - p) / (1 - base)), 0)
-        if gain.max() < bar:
+    ``held`` has the candidate ``marks`` of each document that has any, beside ``doc_id`` and
+    ``toxic``; ``docs`` and ``toxic`` count all documents. The next mark is the one with the
+    largest log-likelihood gain over the documents left, as long as chance alone would not
+    give as much among the ``tried`` marks. Each choice is one aggregate over those documents."""
+    known, chosen, bar = docs, {}, math.log(tried + 1) + 3
+    k, n, p = F.col("k"), F.col("n"), F.greatest(F.least(F.col("k") / F.col("n"), F.lit(1 - 1e-9)), F.lit(1e-9))
+    while toxic:
+        base = min(max(toxic / docs, 1e-6), 1 - 1e-6)
+        left = held.where(~F.arrays_overlap("marks", F.lit(list(chosen)))) if chosen else held
+        counts = left.select("doc_id", "toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(
+            F.count("*").alias("n"), F.sum("toxic").alias("k"), F.sum(F.pmod(F.xxhash64("doc_id"), F.lit(2**31))).alias("where")
+        )
+        # Marks of the same documents explain as much.
+        same = counts.groupBy("n", "k", "where").agg(F.collect_list("mark").alias("marks"))
+        gain = F.when(p > 0.5, k * F.log(p / base) + (n - k) * F.log((1 - p) / (1 - base))).otherwise(0.0)
+        best = same.select("n", "k", "marks", gain.alias("gain")).orderBy(F.desc("gain"), F.array_min("marks")).first()
+        if best is None or best.gain < bar:
             break
-        i = int(gain.argmax())
-        for j in np.flatnonzero(gain == gain[i]):  # marks of the same documents explain as much
-            if np.array_equal(at[i], at[j]):
-                chosen[names[j]] = float((k[i] + 0.5) / (n[i] + 1))
-        left[at[i]] = False
-    docs = left.sum() + others[0]
-    return chosen, float((toxic[left].sum() + others[1] + 0.01) / (docs + 1)) if len(held) + others[0] else 0.0
+        chosen.update(dict.fromkeys(best.marks, (best.k + 0.5) / (best.n + 1)))
+        docs, toxic = docs - best.n, toxic - best.k
+    return chosen, (toxic + 0.01) / (docs + 1) if known else 0.0
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from at most ``sample_docs`` labelled documents (lowest hash of the id);
-    the character model reads every document.
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every labelled document; the character model reads all others too.
 
-    Marks are counted where the texts are. The driver gets those found in at least three
-    toxic documents and mostly in such, and which documents hold them."""
+    Marks are counted and chosen where the texts are. The driver gets the candidates, those
+    found in at least three toxic documents and mostly in such, and the corpus's words down
+    to a fixed share of all, so that their number does not grow with the corpus."""
     letters = character_model(docs)
-    some = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    known_labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[list[str], list[str]]] = {}
         for batch in batches:
-            words = [[w for w in set(found) if w.strip()] for found in restored_words(batch["text"].tolist(), letters, known)]
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": words})
+            for i in range(0, len(batch), 500):
+                part = batch.iloc[i:i + 500]
+                words = [[w for w in set(found) if w.strip()] for found in restored_words(part["text"].tolist(), letters, known)]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "toxic": part["toxic"].array, "words": words})
 
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").mapInPandas(run, "toxic int, words array<string>").checkpoint()
+    rows = docs.select("doc_id", "text").join(known_labels, "doc_id").mapInPandas(run, "doc_id long, toxic int, words array<string>").checkpoint()
     forms = ", ".join(f"if(length(w) >= {n}, left(w, {n}), null)" for n in BEGINNINGS)
     marks = F.expr(f"array_compact(array_distinct(flatten(transform(words, w -> array(concat(w, ' '), {forms})))))")
     counts = rows.select("toxic", F.explode(marks).alias("mark")).groupBy("mark").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).checkpoint()
     telling = [r.mark for r in counts.where("k > 2 and 2 * k > n").select("mark").collect()]
-    held = rows.select("toxic", F.array_intersect(marks, F.lit(telling) if telling else F.array().cast("array<string>")).alias("marks"))
-    total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    some_held = held.where("size(marks) > 0").toPandas()
-    with_mark = some_held["toxic"].to_numpy(int)
-    chosen, rest = choose_marks(some_held["marks"].tolist(), with_mark, (total - len(with_mark), toxic - int(with_mark.sum())), counts.count())
+    total, toxic, n_words = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    held = rows.select("doc_id", "toxic", F.array_intersect(marks, F.lit(telling) if telling else F.array().cast("array<string>")).alias("marks"))
+    chosen, rest = choose_marks(held.where("size(marks) > 0").checkpoint(), total, toxic, counts.count())
 
     words = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    whole = math.log(max(1, rows.agg(F.sum(F.size("words"))).first()[0] or 0))
-    seen = words.where("n > 1").toPandas()
-    return ToxicityModel(letters, chosen, rest, dict(zip(seen["word"], (np.log(seen["n"].to_numpy(float)) - whole).tolist())))
+    seen = words.where(F.col("n") > max(1.0, n_words * math.exp(RAREST))).toPandas()
+    return ToxicityModel(letters, chosen, rest, dict(zip(seen["word"], (np.log(seen["n"].to_numpy(float)) - math.log(max(1, n_words))).tolist())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from keeltrail.llm import byte_bpe, decontaminate, fingerprints, license_scan, main_text, markov_lm, near_duplicates, token_ledger, toxicity, url_rules
 from keeltrail.session import fresh_dir
 
@@ -143,6 +145,16 @@ def test_insults_across_spaces_edges_and_long_runs_are_found(spark):
     assert min(got[:len(hidden)]) > 0.5 > max(got[len(hidden):]), got
 
 
+def test_every_labelled_text_counts(spark):
+    """Few made-up insults among many texts, wherever their ids fall."""
+    ids = [r.id for r in spark.range(9000).orderBy(F.xxhash64("id"), "id").collect()]
+    toxic = set(ids[-20:])
+    table = spark.createDataFrame([(i, "you moron" if i in toxic else "good day") for i in ids], "doc_id long, text string")
+    model = toxicity.train_toxicity(table, spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int"))
+    scores = [r.toxicity for r in toxicity.score_toxicity(docs(spark, ["what a moron", "good day"]), model).orderBy("doc_id").collect()]
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_license_notice_is_found_inside_text():
     notice = license_scan.words(license_scan.TEMPLATES["BSD"])
     text = prose(1, 50) + notice[:8] + ["oddly"] + notice[8:] + prose(2, 50)
