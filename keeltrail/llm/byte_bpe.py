@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as set-based SQL inside each task.
 
 Every text is split by the pattern; the distinct pieces of a slice of texts become
-token-position rows of a DuckDB table. A recursive query joins neighbouring tokens
+rows of a DuckDB table, each with its list of tokens. A recursive query joins neighbouring tokens
 with the merge table and contracts each piece's lowest-ranked pair, leftmost first,
 until no pair merges. Decoding joins ids with the vocabulary and aggregates the
 bytes in order. Slices are bounded by characters, so memory is bounded too; a slice
@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -38,29 +38,26 @@ join vocab l on l.b = v.b[1:v.cut] join vocab r on r.b = v.b[v.cut + 1:]
 """
 
 CONTRACT = """
-with recursive step(round, piece, pos, size, t) as (
-  select 0, piece, pos, 1, t from bytes
+with recursive step(round, piece, ids) as (
+  select 0, piece, ids from bytes
   union all
-  select round + 1, piece, pos, case when pos = head then width else size end, case when pos = head then merged else t end
+  select round + 1, piece, ids[:head - 1] || [merged] || ids[head + 2:]
   from step join (
-    select piece, arg_min(pos, rank) as head, arg_min(tail, rank) as tail, arg_min(width, rank) as width, min(rank) >> 40 as merged
+    select piece, min(rank) >> 32 as merged, min(rank) & 4294967295 as head
     from (
-      select a.piece, a.pos, b.pos as tail, a.size + b.size as width, (m.merged << 40) + a.pos as rank
-      from (select piece, pos, size, t, pos + size as follows from step) a
-      join step b on b.pos = a.follows and b.piece = a.piece
-      join merges m on m.pair = a.t * 65536 + b.t
+      select piece, (merged << 32) + pos as rank
+      from (select piece, unnest(ids[:-2]) * 65536 + unnest(ids[2:]) as pair, unnest(range(1, len(ids))) as pos from step)
+      join merges using (pair)
     ) group by piece
   ) best using (piece)
-  where pos <> tail
 )
-select piece, pos, t from step join (select piece, max(round) as round from step group by piece) using (piece, round)
-order by piece, pos
+select piece, arg_max(ids, round) as ids from step group by piece order by piece
 """
 
 #: The same for long pieces: all places of the lowest-ranked pair contract in one round.
 CONTRACT_LONG = """
 with recursive step(round, piece, pos, t) as (
-  select 0, piece, pos, t from bytes
+  select 0, piece, unnest(range(len(ids))), unnest(ids) from bytes
   union all
   select round + 1, piece, pos, case when head then merged else t end
   from (
@@ -76,12 +73,12 @@ with recursive step(round, piece, pos, t) as (
     )
   ) where not tail
 )
-select piece, pos, t from (select *, max(round) over (partition by piece) as final from step)
-where round = final order by piece, pos
+select piece, list(t order by pos) as ids from (select *, max(round) over (partition by piece) as final from step)
+where round = final group by piece order by piece
 """
 
 DECODE = """
-select text, string_agg(b, '' order by pos) as bytes from ids join vocab using (t) group by text
+select text, array_to_string(list(b order by pos), '') as bytes from ids join vocab using (t) group by text
 """
 
 
@@ -98,92 +95,100 @@ def _connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > SLICE_CHARS:
+def _slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > SLICE_CHARS:
             yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split, self.known = ranks, regex.compile(PATTERN), {}
+        self.ranks, self.split = ranks, regex.compile(PATTERN)
+        self.known: dict[str, bytes] = {}  # ids of a piece, four bytes each
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         self.con = _connect(ranks)
         self.con.execute(MERGES)
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: set[str]) -> None:
         """Ids of pieces that are not known yet."""
-        rest = []
+        short, long = [], []
         for piece in pieces:
             raw = piece.encode()
             if (t := self.ranks.get(raw)) is not None:
-                self.known[piece] = np.array([t], np.int32)
+                self.known[piece] = t.to_bytes(4, sys.byteorder)
             else:
-                rest.append((piece, raw))
-        for query, some in ((CONTRACT, [x for x in rest if len(x[1]) <= LONG_PIECE]), (CONTRACT_LONG, [x for x in rest if len(x[1]) > LONG_PIECE])):
+                (short if len(raw) <= LONG_PIECE else long).append((piece, raw))
+        for query, some in ((CONTRACT, short), (CONTRACT_LONG, long)):
             if some:
                 self._contract(query, some)
 
     def _contract(self, query: str, rest: list[tuple[str, bytes]]) -> None:
         raw = np.frombuffer(b"".join(r for _, r in rest), np.uint8)
-        sizes = np.array([len(r) for _, r in rest])
-        self.con.register("given", pa.table({"piece": np.repeat(np.arange(len(rest)), sizes), "pos": np.arange(len(raw)), "t": self.bytes[raw]}))
+        ends = np.cumsum([0, *(len(r) for _, r in rest)])
+        self.con.register("given", pa.table({"piece": np.arange(len(rest)), "ids": pa.LargeListArray.from_arrays(ends, self.bytes[raw])}))
         self.con.execute("create or replace temp table bytes as select * from given")
-        out = self.con.execute(query).fetchnumpy()
-        ids, ends = np.asarray(out["t"]).astype(np.int32), np.searchsorted(out["piece"], np.arange(len(rest) + 1))
-        for i, (piece, _) in enumerate(rest):
-            self.known[piece] = ids[ends[i]:ends[i + 1]].copy()
+        found = self.con.sql(query).to_arrow_table()["ids"].combine_chunks()
+        ids = found.flatten().to_numpy().astype(np.int32).tobytes()
+        ends = (4 * np.cumsum([0, *found.value_lengths().to_pylist()])).tolist()
+        self.known.update((piece, ids[a:b]) for (piece, _), a, b in zip(rest, ends, ends[1:]))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, four bytes each."""
         split = [self.split.findall(text) for text in texts]
+        pieces = set().union(*split)
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        self.learn(list({p for pieces in split for p in pieces} - self.known.keys()))
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in split]
+            self.known = {p: self.known[p] for p in pieces & self.known.keys()}
+        self.learn(pieces - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
 
 def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([*(f for f in schema if f.name != name), T.StructField(name, kind)])
+    return T.StructType([*schema, T.StructField(name, kind)])
+
+
+def _beside(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of column ``text``."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(ranks)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for a, b in _slices(texts):
-                yield batch.iloc[a:b].assign(token_ids=encoder.encode(texts[a:b]))
+            texts = batch["text"].fill_null("").to_pylist()
+            for a, b in _slices([len(text) for text in texts]):
+                ids = encoder.encode(texts[a:b])
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+                yield _beside(batch.slice(a, b - a), "token_ids", pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)))
         encoder.con.close()  # Python workers live on and would keep the memory
 
     docs = docs.drop("token_ids")
-    return docs.mapInPandas(run, _with(docs.schema, "token_ids", T.ArrayType(T.IntegerType())))
+    return docs.mapInArrow(run, _with(docs.schema, "token_ids", T.ArrayType(T.IntegerType())))
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``decoded``, the bytes that ``token_ids`` stand for."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         con = _connect(ranks)
         for batch in batches:
-            ids = [np.zeros(0, np.int32) if x is None else np.asarray(x) for x in batch["token_ids"]]
-            for a, b in _slices(ids):
-                sizes = [len(x) for x in ids[a:b]]
-                flat = np.concatenate(ids[a:b])
-                con.register("ids", pa.table({"text": np.repeat(np.arange(b - a), sizes), "pos": np.arange(len(flat)), "t": flat}))
+            sizes = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+            for a, b in _slices(sizes.tolist()):
+                part = batch.slice(a, b - a)
+                ids = part["token_ids"].flatten()
+                con.register("ids", pa.table({"text": np.repeat(np.arange(b - a), sizes[a:b]), "pos": np.arange(len(ids)), "t": ids}))
                 found = dict(con.execute(DECODE).fetchall())
-                yield batch.iloc[a:b].assign(decoded=[bytes.fromhex(found.get(i, "")) for i in range(b - a)])
+                yield _beside(part, "decoded", pa.array([bytes.fromhex(found.get(i, "")) for i in range(b - a)], pa.binary()))
         con.close()
 
     docs = docs.drop("decoded")
-    return docs.mapInPandas(run, _with(docs.schema, "decoded", T.BinaryType()))
+    return docs.mapInArrow(run, _with(docs.schema, "decoded", T.BinaryType()))
 
 
 def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:

@@ -53,6 +53,14 @@ def test_tokens_equal_the_tokenizer_library(spark, ranks):
     assert byte_bpe.encode(docs(spark, texts).limit(0), ranks).count() == 0
 
 
+def test_pieces_found_again_are_not_contracted_again(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 0)
+    coder, text = byte_bpe._Encoder(ranks), "xqzvw kjhgf " + "qj" * 80
+    first = coder.encode([text, ""])
+    monkeypatch.setattr(coder, "_contract", None)  # would fail if called
+    assert coder.encode([text, ""]) == first
+
+
 def test_benchmark_words_match_a_plain_search(spark):
     item, short = prose(1, 30), ["zz", "qq", "xx"]
     texts = [" ".join(prose(2, 40) + item[5:15] + prose(3, 20)), " ".join(item[:9]), " ".join(["a", *short, "B"]), None, "", "?!", " ".join(item * 2), "a " * 500]
