@@ -143,7 +143,7 @@ class _Encoder:
         pieces = set().union(*split)
         if len(self.known) > KEPT_PIECES:
             self.known = {p: self.known[p] for p in pieces & self.known.keys()}
-        self.learn(pieces - self.known.keys())
+        self.learn(pieces.difference(self.known))
         return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
 

@@ -19,8 +19,8 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,9 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzáàâäçéèêëíîïñóôöúùûüß"
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "li", "+": "t"}
 SILENT = -3.0  # log weight of dropping a character
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:\s+(?:[^\W_]|[@$!|+]))+(?!\S)")
-PUNCTUATED = re.compile(r"(?<=[^\W\d_]{2})[,;:/.\-_]+(?=[^\W\d_]{2})")  # as good as a space
+PUNCTUATED = re.compile(r"[,;:/.\-_](?<=[^\W\d_]{2}.)[,;:/.\-_]*(?=[^\W\d_]{2})")  # as good as a space
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\W\d_].*[^\W\d_]|.*[\d@$!|+]|.*(.)\1\1)")
+REPEATED = re.compile(r"(.)\1\1")
 TRIM = ".,;:?!\"'()[]{}#%&*<>$|"
 EDGES = "".join(c for c in TRIM if c not in LOOKS_LIKE)
 BEGINNINGS = (4, 5, 6)
@@ -108,34 +109,59 @@ def restore_words(words: list[str], model: np.ndarray) -> list[str]:
     return ["".join(reversed(x)) for x in out]
 
 
-def restored_words(texts: list[str | None], model: np.ndarray, known: dict[str, tuple[list[str], list[str]]]) -> list[list[str]]:
+@dataclass
+class Readings:
+    """What is known of words, kept between calls."""
+    bare: dict[str, str] = field(default_factory=dict)
+    spelled: dict[str, str] = field(default_factory=dict)  # read letter by letter instead
+    others: dict[str, list[str]] = field(default_factory=dict)
+
+    def keep(self, words: set[str]) -> None:
+        for known in (self.bare, self.spelled, self.others):
+            for word in known.keys() - words:
+                del known[word]
+
+    def read(self, words: list[str]) -> list[str]:
+        out = [self.bare[w] for w in words]
+        for i in reversed([i for i, w in enumerate(words) if w in self.spelled]):
+            out[i:i + 1] = self.spelled[words[i]]
+        return out + [x for w in words if w in self.others for x in self.others[w]]
+
+
+def _split(text: str | None) -> list[str]:
+    """Words of a text; single characters in a row make one."""
+    words = PUNCTUATED.sub(" ", (text or "").lower()).split()
+    single = [i for i, w in enumerate(words) if len(w) == 1]
+    if any(b - a == 1 for a, b in pairwise(single)):
+        return SPACED.sub(lambda m: m[0].replace(" ", "."), " ".join(words)).split()
+    return words
+
+
+def restored_words(texts: list[str | None], model: np.ndarray, known: Readings) -> list[list[str]]:
     """The restored words of each text in their order, those of spread-out runs letter by
-    letter; then other readings, each after a blank. ``known`` keeps readings between calls."""
-    split = []
-    for text in texts:
-        text = PUNCTUATED.sub(" ", (text or "").lower())
-        split.append(SPACED.sub(lambda m: ".".join(m[0].split()), text).split())
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    odd = []
-    for word in set().union(*split) - known.keys():
+    letter; then other readings, each after a blank."""
+    split = [_split(text) for text in texts]
+    words, odd = set().union(*split), []
+    if len(known.bare) > KEPT_WORDS:
+        known.keep(words)
+    for word in words.difference(known.bare):
         bare, edged = word.strip(TRIM), word.strip(EDGES)
-        known[word] = [bare], []
+        known.bare[word] = bare
         for form in {bare, edged}:
-            if not form.isalpha() or len(form) > 2 and any(a == b == c for a, b, c in zip(form, form[1:], form[2:])):
-                if DISGUISED.match(form):
-                    odd += [(word, form[at:at + PIECE + OVERLAP]) for at in range(0, max(1, len(form) - OVERLAP), PIECE)]
+            if (not form.isalpha() or REPEATED.search(form)) and DISGUISED.match(form):
+                odd += [(word, form[at:at + PIECE + OVERLAP]) for at in range(0, max(1, len(form) - OVERLAP), PIECE)]
     odd.sort(key=lambda x: len(x[1]))
     for i in range(0, len(odd), 2000):
         part = odd[i:i + 2000]
         for (word, form), reading in zip(part, restore_words([x for _, x in part], model)):
-            known[word][1].extend((" ", reading))
+            others = known.others.setdefault(word, [])
+            others.extend((" ", reading))
             if any(not c.isalnum() and c not in LOOKS_LIKE for c in form):
                 if len(word) <= PIECE:
-                    known[word][0][:] = reading
+                    known.spelled[word] = reading
                 else:
-                    known[word][1].extend((" ", *reading))
-    return [[x for w in words for x in known[w][0]] + [x for w in words for x in known[w][1]] for words in split]
+                    others.extend((" ", *reading))
+    return [known.read(words) for words in split]
 
 
 def joined_words(parts: list[str], seen: dict[str, float], longest: int) -> list[str]:
@@ -193,9 +219,10 @@ class ToxicityModel:
 
     def score(self, words: list[str], cache: dict[str, float]) -> float:
         clean = 1 - self.rest
-        for word in self.hidden_words(words).union(words):
-            if word not in cache:
-                cache[word] = max((self.marks.get(m, 0.0) for m in _marks(word)), default=0.0)
+        found = self.hidden_words(words).union(words)
+        for word in found.difference(cache):
+            cache[word] = max(self.marks.get(m, 0.0) for m in _marks(word))
+        for word in found:
             clean *= 1 - cache[word]
         return 1 - clean
 
@@ -226,6 +253,18 @@ def choose_marks(held: DataFrame, docs: int, toxic: int, tried: int) -> tuple[di
     return chosen, (toxic + 0.01) / (docs + 1) if known else 0.0
 
 
+def maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without nearly all rows that have no label; rows with one all stay.
+
+    A bitmap of hashed ids, at most 8 MB, is compared with the rows where they are."""
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(2**26))
+    bucket, place = F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot)
+    held = labels.groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    near = docs.select("*", bucket, place.alias("_place")).join(F.broadcast(held), "_bucket")
+    return near.where(F.getbit(byte, F.pmod("_place", F.lit(8)).cast("int")) == 1).select(docs.columns)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from every labelled document; the character model reads all others too.
 
@@ -236,7 +275,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known_labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list[str], list[str]]] = {}
+        known = Readings()
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i:i + 500]
@@ -244,13 +283,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "toxic": part["toxic"].array, "words": words})
 
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text").join(known_labels, "doc_id").mapInPandas(run, "doc_id long, toxic int, words array<string>").checkpoint()
+    # Labels grow with the corpus, so they are shuffled and never broadcast.
+    texts = maybe_labelled(docs.select("doc_id", "text"), known_labels).join(known_labels.hint("merge"), "doc_id")
+    rows = texts.mapInPandas(run, "doc_id long, toxic int, words array<string>").checkpoint()
     forms = ", ".join(f"if(length(w) >= {n}, left(w, {n}), null)" for n in BEGINNINGS)
-    marks = F.expr(f"array_compact(array_distinct(flatten(transform(words, w -> array(concat(w, ' '), {forms})))))")
+    every = F.expr(f"flatten(transform(words, w -> array(concat(w, ' '), {forms})))")
+    marks = F.array_compact(F.array_distinct(every))
     counts = rows.select("toxic", F.explode(marks).alias("mark")).groupBy("mark").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).checkpoint()
     telling = [r.mark for r in counts.where("k > 2 and 2 * k > n").select("mark").collect()]
     total, toxic, n_words = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
-    held = rows.select("doc_id", "toxic", F.array_intersect(marks, F.lit(telling) if telling else F.array().cast("array<string>")).alias("marks"))
+    held = rows.select("doc_id", "toxic", F.array_distinct(F.filter(every, lambda m: m.isin(telling))).alias("marks"))
     chosen, rest = choose_marks(held.where("size(marks) > 0").checkpoint(), total, toxic, counts.count())
 
     words = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
@@ -264,7 +306,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, tuple[list[str], list[str]]] = {}
+        known = Readings()
         cache: dict[str, float] = {}
         for texts in batches:
             if len(cache) > KEPT_WORDS:

@@ -153,6 +153,14 @@ def test_insults_across_spaces_edges_and_long_runs_are_found(spark):
     assert min(got[:len(hidden)]) > 0.5 > max(got[len(hidden):]), got
 
 
+def test_texts_without_label_are_dropped_before_the_join(spark):
+    ids = [-7, 0, 2**40, *range(10, 4000, 40)]
+    table = spark.createDataFrame([(i, "a") for i in [None, *ids, *ids, *range(5000, 9000)]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in ids], "doc_id long, toxic int")
+    left = [r.doc_id for r in toxicity.maybe_labelled(table, labels).collect()]
+    assert sorted(i for i in left if i in ids) == sorted(ids * 2) and len(left) < 2 * len(ids) + 10
+
+
 def test_every_labelled_text_counts(spark):
     """Few made-up insults among many texts, wherever their ids fall."""
     ids = [r.id for r in spark.range(9000).orderBy(F.xxhash64("id"), "id").collect()]
